@@ -48,67 +48,86 @@ def _checked(text: Column, pattern: str, type_: str) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(type_))
 
 
+_TYPED = ["ride_id", "is_start", "start_time", "end_time", "start_lon", "start_lat",
+          "end_lon", "end_lat", "passenger_cnt", "taxi_id", "driver_id"]
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Classify and parse every line.
 
     Adds ``kind`` (``header``, ``blank``, ``valid`` or ``invalid``), ``reason`` (why an
     invalid line failed) and the eleven typed ride columns, which are filled for valid
     lines only. Other input columns are kept.
+
+    The work is staged in projections -- split and trim, then convert each field once,
+    then check the converted values -- so that every field is parsed a single time and
+    each generated expression stays small.
     """
     raw = F.col(line_col)
     text = F.regexp_replace(raw, r"\r$", "")
     fields = F.transform(F.split(text, ",", -1),
                          lambda f: F.regexp_replace(f, r"^[ \t]+|[ \t]+$", ""))
-    df = lines.withColumn("_f", fields)
+    split = lines.select("*", fields.alias("_f"))
 
     flag = F.upper(_field(1))
-    start_time = _utc_time(_field(2))
-    end_time = _utc_time(_field(3))
-    coords = [_checked(_field(i), DECIMAL, "float") for i in range(4, 8)]
-    passengers = _checked(_field(8), UNSIGNED, "int")
-    taxi_id = _checked(_field(9), INTEGER, "bigint")
-    driver_id = _checked(_field(10), INTEGER, "bigint")
-    is_start = flag == F.lit("START")
+    converted = split.select(
+        "*",
+        F.size("_f").alias("_n"),
+        _checked(_field(0), INTEGER, "bigint").alias("_ride_id"),
+        flag.alias("_flag"),
+        _utc_time(_field(2)).alias("_start_time"),
+        (_field(3) == F.lit("")).alias("_no_end"),
+        _utc_time(_field(3)).alias("_end_time"),
+        *[_checked(_field(i), DECIMAL, "float").alias(f"_c{i}") for i in range(4, 8)],
+        (_field(8) == F.lit("")).alias("_no_passengers"),
+        _checked(_field(8), UNSIGNED, "int").alias("_passengers"),
+        _checked(_field(9), INTEGER, "bigint").alias("_taxi_id"),
+        (_field(10) == F.lit("")).alias("_no_driver"),
+        _checked(_field(10), INTEGER, "bigint").alias("_driver_id"),
+    )
 
+    c = F.col
+    is_start = c("_flag") == F.lit("START")
     # The first failing rule names the reason; a valid line has none.
     checks = [
-        (F.size("_f") != N_FIELDS, "wrong number of fields"),
-        (_checked(_field(0), INTEGER, "bigint").isNull(), "bad ride id"),
-        (~flag.isin("START", "END"), "bad start/end flag"),
-        (start_time.isNull(), "bad start time"),
-        (is_start & (_field(3) != ""), "end time on a start line"),
-        (~is_start & end_time.isNull(), "bad end time"),
-        (coords[0].isNull() | coords[1].isNull(), "bad start coordinates"),
-        (coords[2].isNull() | coords[3].isNull(), "bad end coordinates"),
-        ((_field(8) != "") & (passengers.isNull() | (passengers > 32767)), "bad passenger count"),
-        (taxi_id.isNull(), "bad taxi id"),
-        ((_field(10) != "") & driver_id.isNull(), "bad driver id"),
+        (c("_n") != N_FIELDS, "wrong number of fields"),
+        (c("_ride_id").isNull(), "bad ride id"),
+        (~c("_flag").isin("START", "END"), "bad start/end flag"),
+        (c("_start_time").isNull(), "bad start time"),
+        (is_start & ~c("_no_end"), "end time on a start line"),
+        (~is_start & c("_end_time").isNull(), "bad end time"),
+        (c("_c4").isNull() | c("_c5").isNull(), "bad start coordinates"),
+        (c("_c6").isNull() | c("_c7").isNull(), "bad end coordinates"),
+        (~c("_no_passengers") & (c("_passengers").isNull() | (c("_passengers") > 32767)),
+         "bad passenger count"),
+        (c("_taxi_id").isNull(), "bad taxi id"),
+        (~c("_no_driver") & c("_driver_id").isNull(), "bad driver id"),
     ]
     reason = F.lit(None).cast("string")
     for failed, why in reversed(checks):
         reason = F.when(failed, F.lit(why)).otherwise(reason)
-
     kind = (F.when(raw.isNull() | raw.rlike(r"^\s*$"), F.lit("blank"))
             .when(_field(0) == HEADER_FIRST_FIELD, F.lit("header"))
             .when(reason.isNull(), F.lit("valid"))
             .otherwise(F.lit("invalid")))
-    valid = kind == F.lit("valid")
+    checked = converted.select("*", kind.alias("kind"), reason.alias("_reason"))
 
+    valid = c("kind") == F.lit("valid")
     typed = {
-        "ride_id": _field(0).try_cast("bigint"),
+        "ride_id": c("_ride_id"),
         "is_start": is_start,
-        "start_time": start_time,
-        "end_time": F.when(~is_start, end_time),
-        "start_lon": coords[0], "start_lat": coords[1],
-        "end_lon": coords[2], "end_lat": coords[3],
-        "passenger_cnt": passengers.cast("smallint"),
-        "taxi_id": taxi_id,
-        "driver_id": driver_id,
+        "start_time": c("_start_time"),
+        "end_time": F.when(~is_start, c("_end_time")),
+        "start_lon": c("_c4"), "start_lat": c("_c5"),
+        "end_lon": c("_c6"), "end_lat": c("_c7"),
+        "passenger_cnt": c("_passengers").cast("smallint"),
+        "taxi_id": c("_taxi_id"),
+        "driver_id": c("_driver_id"),
     }
-    df = df.withColumn("kind", kind).withColumn("reason", F.when(kind == "invalid", reason))
-    return df.select(
-        *[c for c in lines.columns], "kind", "reason",
-        *[F.when(valid, expr).alias(name) for name, expr in typed.items()],
+    return checked.select(
+        *lines.columns, "kind",
+        F.when(c("kind") == F.lit("invalid"), c("_reason")).alias("reason"),
+        *[F.when(valid, typed[name]).alias(name) for name in _TYPED],
     )
 
 
