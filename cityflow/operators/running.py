@@ -1,20 +1,24 @@
 """Running totals per key in a given order, with hot keys split into blocks.
 
 A running total is a window function over ``partitionBy(key).orderBy(order)``; as such
-it sends every row of a key to one task, and one key may hold a third of all rows. Here
-the order column is cut into blocks of ``block_size`` order units and the total is a
-two-level prefix sum:
+it sends every row of a key to one task, and one key may hold a third of all rows. Keys
+with more than ``hot_rows`` rows are therefore cut into blocks of ``block_size`` order
+units, and their totals are a two-level prefix sum:
 
-1. inside each ``(key, block)`` a running total over the rows of that block only;
-2. each block's total (a partial aggregate, one small row per key and block);
-3. the running total of the block totals of a key, over earlier blocks only; this
-   window sees one row per block, not per input row;
-4. the block offset joined back and added to the in-block total.
+1. a first pass totals the rows per ``(key, block)`` with a partial aggregate, so each
+   task sends one row per key and block; a window over these small rows (partitioned by
+   key, one row per block) gives every key's size and, for hot keys, the sum of all
+   earlier blocks -- the block offset;
+2. the main pass tags the rows of hot keys with their block (a join with the hot keys,
+   at most ``rows / hot_rows`` of them), computes the running total inside each
+   ``(key, block)`` with one shuffle of the full data, and adds the offset (a join with
+   the offsets of hot keys only).
 
-Step 1 and the join share the ``(key, block)`` hash partitioning, so the full data is
-shuffled once; the block-level tables are small and may be broadcast at run time by
-adaptive execution once their real size is known. The result is exact: sums of the same
-values in the same order within a block, with whole-block sums added in front.
+Keys that are not hot stay in one block with offset 0, so long-tail keys never fragment
+into many small blocks. Both joined tables are bounded by the number of hot keys and
+blocks; adaptive execution broadcasts them when their real size is small. The result is
+exact: sums of the same values in the same order within a block, with whole-block sums
+added in front.
 """
 
 from __future__ import annotations
@@ -25,14 +29,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Order units per block: with line ids or sequence numbers as the order, one block holds
-# at most this many input rows of a key.
-DEFAULT_BLOCK_SIZE = 1 << 16
+# Order units per block of a hot key: with line ids or sequence numbers as the order,
+# one block holds at most this many rows of a key.
+DEFAULT_BLOCK_SIZE = 1 << 20
+# A key with more rows than this is split into blocks.
+DEFAULT_HOT_ROWS = 1 << 20
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    measures: dict[str, Column], block_size: int = DEFAULT_BLOCK_SIZE,
-                   counts: Sequence[str] = ()) -> DataFrame:
+                   counts: Sequence[str] = (), hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add, for each measure, its running sum over the rows of the same key ordered by
     ``order`` (current row included). The first ``order`` column must be numeric; ties in
     ``order`` are broken arbitrarily, so tied rows should be interchangeable copies.
@@ -42,26 +48,31 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``counts`` (a count starts at 0).
     """
     keys, order = list(keys), list(order)
-    block = F.floor(F.col(order[0]) / F.lit(block_size))
     names = list(measures)
-    base = df.withColumn("_blk", block)
+    prepared = df
     for name, value in measures.items():
-        base = base.withColumn(f"_v_{name}", value)
+        prepared = prepared.withColumn(f"_v_{name}", value)
+    block = F.floor(F.col(order[0]) / F.lit(block_size))
+
+    # Pass 1: totals per (key, block), key sizes, and offsets of the blocks of hot keys.
+    totals = prepared.groupBy(*keys, block.alias("_blk")).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in names])
+    whole_key = Window.partitionBy(*keys)
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    sized = totals.withColumn("_key_rows", F.sum("_rows").over(whole_key))
+    hot_blocks = sized.where(F.col("_key_rows") > hot_rows).select(
+        *keys, "_blk", *[F.sum(f"_tot_{n}").over(earlier).alias(f"_off_{n}") for n in names])
+    hot_keys = hot_blocks.select(*keys).distinct().withColumn("_hot", F.lit(True))
 
+    # Pass 2: running totals inside each block, plus the offset of the block.
+    tagged = prepared.join(hot_keys, keys, "left").withColumn(
+        "_blk", F.when(F.col("_hot"), block).otherwise(F.lit(0)))
     in_block = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    out = tagged
     for name in names:
-        base = base.withColumn(f"_in_{name}", F.sum(f"_v_{name}").over(in_block))
-
-    totals = base.groupBy(*keys, "_blk").agg(
-        *[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in names])
-    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_blk", *[F.sum(f"_tot_{n}").over(earlier).alias(f"_off_{n}") for n in names])
-
-    joined = base.join(offsets, [*keys, "_blk"])
-    out = joined
+        out = out.withColumn(f"_in_{name}", F.sum(f"_v_{name}").over(in_block))
+    out = out.join(hot_blocks, [*keys, "_blk"], "left")
     for name in names:
         off, inb = F.col(f"_off_{name}"), F.col(f"_in_{name}")
         if name in counts:
@@ -70,12 +81,12 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             total = (F.when(off.isNull() & inb.isNull(), F.lit(None))
                      .otherwise(F.coalesce(off, F.lit(0)) + F.coalesce(inb, F.lit(0))))
         out = out.withColumn(name, total)
-    drop = ["_blk"] + [f"_{p}_{n}" for n in names for p in ("v", "in", "off")]
+    drop = ["_blk", "_hot"] + [f"_{p}_{n}" for n in names for p in ("v", "in", "off")]
     return out.drop(*drop)
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  name: str = "count", block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "count",
+                  block_size: int = DEFAULT_BLOCK_SIZE, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Number of rows of the same key at or before each row in ``order``."""
     return running_totals(df, keys, order, {name: F.lit(1).cast("long")},
-                          block_size=block_size, counts=[name])
+                          block_size=block_size, counts=[name], hot_rows=hot_rows)

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 from cityflow.functions.render import java_float_text
 from cityflow.operators import scores
@@ -43,7 +44,7 @@ def test_nulls_nan_and_repeats(spark):
 def test_blocks_do_not_change_means(spark):
     rows = [(i, "guest" if i % 3 else f"u{i % 11}", "s", (i % 100) / 10) for i in range(1, 3000)]
     df = spark.createDataFrame(rows, SCHEMA)
-    small = scores.score_averages(df, block_size=37).collect()
+    small = scores.score_averages(df, block_size=37, hot_rows=100).collect()
     large = scores.score_averages(df, block_size=1 << 40).collect()
     norm = lambda rs: sorted((r.seq, r.user_id, r.subject, r.value, r.is_overall) for r in rs)
     assert norm(small) == norm(large)
@@ -67,3 +68,13 @@ def test_java_float_text(spark):
     got = [r.t for r in df.select(java_float_text("v").alias("t")).collect()]
     assert got == ["9.0", "6.3333335", "5.0E-4", "1.0E7", "123456.7", "-73.99951", "NaN", "0.001",
                    "1.0E-10", "6.367589E8", None]
+
+
+def test_hot_user_split_on_table(spark, data_root):
+    from cityflow.sources import tables
+    df = tables.scores(spark, f"{data_root}/sf0.01")
+    split = scores.score_averages(df, block_size=500, hot_rows=300)
+    whole = scores.score_averages(df, block_size=1 << 40)
+    norm = lambda d: Counter((r.seq, r.user_id, r.subject, "NaN" if r.value != r.value else r.value,
+                              r.is_overall) for r in d.collect())
+    assert norm(split) == norm(whole)

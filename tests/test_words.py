@@ -52,7 +52,7 @@ def test_running_counts_split_into_blocks_equal_unsplit(spark):
     rows = [(i, ("the x " * (i % 3 + 1)) + f"w{i % 7}") for i in range(1, 400)]
     rows += rows[:20]
     toks = words.tokenize(_lines(spark, rows))
-    small = words.running_word_counts(toks, block_size=7)
+    small = words.running_word_counts(toks, block_size=7, hot_rows=50)
     large = words.running_word_counts(toks, block_size=1 << 30)
     key = lambda df: Counter((r.line_id, r.pos, r.word, r["count"]) for r in df.collect())
     assert key(small) == key(large)
@@ -64,3 +64,12 @@ def test_running_counts_split_into_blocks_equal_unsplit(spark):
 def test_count_lines(spark):
     counts = spark.createDataFrame([("the", 12), ("a", 1)], "word string, count long")
     assert sorted(r.line for r in words.count_lines(counts).collect()) == ["(a,1)", "(the,12)"]
+
+
+def test_hot_word_split_on_table(spark, data_root):
+    from cityflow.sources import tables
+    toks = words.tokenize(tables.text_lines(spark, f"{data_root}/sf0.01"))
+    split = words.running_word_counts(toks, block_size=100, hot_rows=200)
+    whole = words.running_word_counts(toks, block_size=1 << 40)
+    key = lambda df: Counter((r.line_id, r.pos, r.word, r["count"]) for r in df.collect())
+    assert key(split) == key(whole)
