@@ -4,10 +4,12 @@ and popular places computed from the topic instead of the ride files."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cityflow.operators import rides as ride_ops
 from cityflow.operators import topic as ops
 from cityflow.operators import windows
+from cityflow.operators.routing import rows_where
 from cityflow.plans.rides import ride_cleansing
 from cityflow.schemas import RIDE_COLUMNS
 from cityflow.sources import ride_payload, tables
@@ -29,7 +31,7 @@ def ride_payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = cleanse_and_publish(spark, data_dir)
     parsed = ride_payload.parse_payloads(records, require_end_time=False)
-    return parsed.select(*RIDE_COLUMNS, "valid").where("valid").drop("valid")
+    return rows_where(parsed, F.col("valid")).select(*RIDE_COLUMNS)
 
 
 def ride_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
