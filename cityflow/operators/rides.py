@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cityflow.functions.geo import CITY_GRID, Grid
 
@@ -91,3 +92,46 @@ def cell_centres(terminals_df: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
 def terminal_counts(terminals_df: DataFrame) -> DataFrame:
     """Number of terminals per direction and cell over the whole input."""
     return terminals_df.groupBy("is_start", "cell_id").agg(F.count(F.lit(1)).alias("count"))
+
+
+def ride_durations(events: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
+    """One row per ride with both a start and an end event: start and end time, duration
+    in seconds (negative when the ride ends before it starts) and the cells of its start
+    and end points.
+
+    Exact copies collapse into one event. When an end event was sent again with
+    corrected values, the one that arrived last (largest ``arrival``) is used. A ride
+    has a handful of events, so the grouping by ride id is one evenly spread shuffle,
+    combined partially in each task.
+    """
+    end_key = F.struct(F.col("arrival"), F.col("end_time"), F.col("end_lon"), F.col("end_lat"))
+    per_ride = events.groupBy("ride_id").agg(
+        F.min(F.when(F.col("is_start"), F.col("start_time"))).alias("start_time"),
+        F.min(F.when(F.col("is_start"), F.struct("start_lon", "start_lat"))).alias("_start"),
+        F.max(F.when(~F.col("is_start"), end_key)).alias("_end"),
+    )
+    paired = per_ride.where(F.col("start_time").isNotNull() & F.col("_end.end_time").isNotNull())
+    seconds = (F.unix_micros(F.col("_end.end_time")) - F.unix_micros(F.col("start_time"))) / 1_000_000
+    return paired.select(
+        "ride_id", "start_time", F.col("_end.end_time").alias("end_time"),
+        seconds.alias("duration_s"),
+        grid.cell_id(F.col("_start.start_lon"), F.col("_start.start_lat")).alias("start_cell"),
+        grid.cell_id(F.col("_end.end_lon"), F.col("_end.end_lat")).alias("end_cell"),
+    )
+
+
+def busiest_cells(terminals_df: DataFrame, top: int = 5) -> DataFrame:
+    """For each hour and direction, the ``top`` cells with the most terminals (ties broken
+    by the lower cell id), with their rank and count.
+
+    Counts are a partial aggregate per (direction, cell, hour); the ranking window then
+    sees at most one row per cell of an hour, whatever the skew of the raw events.
+    """
+    hour = F.date_trunc("hour", F.col("event_time"))
+    counts = (terminals_df.where(F.col("event_time").isNotNull())
+              .groupBy("is_start", hour.alias("hour"), "cell_id")
+              .agg(F.count(F.lit(1)).alias("count")))
+    rank = F.row_number().over(
+        Window.partitionBy("is_start", "hour").orderBy(F.col("count").desc(), F.col("cell_id")))
+    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= top)
+    return ranked.select("hour", "is_start", "rank", "cell_id", "count")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cityflow.operators import rides as ops
 from cityflow.operators import windows
@@ -66,6 +67,31 @@ def popular_place_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.popular_place_lines(popular_places(spark, data_dir))
 
 
+def late_ride_events(spark: SparkSession, data_dir: str, delay_seconds: int = 60,
+                     block_rows: int = 1 << 20) -> DataFrame:
+    """Ride events stored more than 60 s behind the largest event time stored before them:
+    the events that a 60-second watermark may drop when the table is read as a stream in
+    stored order. Events without an event time are left out."""
+    from cityflow.operators.topic import late_events
+    events = tables.with_arrival(tables.ride_events(spark, data_dir)).select(
+        "ride_id", "is_start", ops.event_time().alias("event_time"), "arrival")
+    events = events.where(F.col("event_time").isNotNull()).withColumn(
+        "_blk", F.struct(F.col("arrival.file"), F.floor(F.col("arrival.row") / block_rows).alias("b")))
+    late = late_events(events, ["arrival"], delay_seconds, keep=("ride_id", "is_start", "arrival"))
+    return late.select("ride_id", "is_start", F.col("arrival.file").alias("file"),
+                       F.col("arrival.row").alias("row_index"), "event_time", "max_before", "delay_ms")
+
+
+def ride_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's start and end time, duration and start and end cells."""
+    return ops.ride_durations(tables.with_arrival(tables.ride_events(spark, data_dir)))
+
+
+def busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest cells per hour for starts and for ends, over cleansed rides."""
+    return ops.busiest_cells(ride_terminals(spark, data_dir))
+
+
 def write_ride_cleansing(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the cleansed ride events, in the input schema, to ``out_dir`` as Parquet."""
     ride_cleansing(spark, data_dir).write.mode("overwrite").parquet(out_dir)
@@ -148,3 +174,11 @@ SELECT CAST(-74.25 + (cell_id % 640 + 0.5) / 1024 AS FLOAT) AS lon,
 FROM ({counts}) w WHERE count > 30"""
 
 POPULAR_PLACES_SQL = _POPULAR_FROM.format(counts=SLIDING_COUNTS_SQL)
+
+BUSIEST_CELLS_SQL = f"""
+SELECT hour, is_start, rank, cell_id, count FROM (
+  SELECT hour, is_start, cell_id, count,
+         row_number() OVER (PARTITION BY is_start, hour ORDER BY count DESC, cell_id) AS rank
+  FROM (SELECT date_trunc('hour', event_time) AS hour, is_start, cell_id, count(*) AS count
+        FROM ({_TERMINALS}) t WHERE event_time IS NOT NULL GROUP BY ALL) c
+) r WHERE rank <= 5"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cityflow.schemas import TABLES
 
@@ -38,3 +39,12 @@ def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scores")
+
+
+def with_arrival(df: DataFrame) -> DataFrame:
+    """Add ``arrival``, the position of each row in the order the rows are stored: the
+    file name, then the row's index within its Parquet file. Files of a table are taken in
+    name order. The position is a struct, comparable and usable as a sort key."""
+    return df.withColumn("arrival", F.struct(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.row_index").alias("row")))

@@ -41,33 +41,47 @@ def read_scores(spark: SparkSession, source_dir: str,
 
 def _update_user(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     count, total, nan_seen = state.get if state.exists else (0, 0.0, False)
-    batch = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+    frames = list(chunks)
+    batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    seq = batch["seq"].to_numpy()
     kind = batch["kind"].to_numpy()
-    counted = kind != NULL
-    values = np.where(kind == NAN, np.nan, batch["value"].to_numpy(dtype="float64"))
-    counts = count + np.cumsum(counted)
+    values = batch["value"].to_numpy(dtype="float64")
+    subjects = batch["subject"].to_numpy(dtype=object)
+    if len(seq) > 1 and (np.diff(seq) < 0).any():
+        order = np.argsort(seq, kind="stable")
+        seq, kind, values, subjects = seq[order], kind[order], values[order], subjects[order]
+
+    counts = count + np.cumsum(kind != NULL)
     # Running sum in arrival order, continuing from the stored sum one value at a time
     # (cumsum adds left to right); NaN is tracked apart.
-    sums = np.cumsum(np.concatenate([[total], np.where(kind == NUMBER, values, 0.0)]))[1:]
+    sums = np.cumsum(np.concatenate(([total], np.where(kind == NUMBER, values, 0.0))))[1:]
     nans = nan_seen | (np.cumsum(kind == NAN) > 0)
     with np.errstate(invalid="ignore", divide="ignore"):
         means = sums / counts
     mean_kind = np.where(counts == 0, NULL, np.where(nans, NAN, NUMBER))
     state.update((int(counts[-1]), float(sums[-1]), bool(nans[-1])))
 
-    seq = batch["seq"].to_numpy()
-    user = batch["user_id"].to_numpy()
-    n = len(batch)
-    out = pd.DataFrame({
+    # Interleave: each score, then its overall row.
+    n = len(seq)
+    out_value = np.empty(2 * n)
+    out_value[0::2] = np.where(kind == NUMBER, values, 0.0)
+    out_value[1::2] = np.where(mean_kind == NUMBER, means, 0.0)
+    out_kind = np.empty(2 * n, dtype="int32")
+    out_kind[0::2] = kind
+    out_kind[1::2] = mean_kind
+    out_subject = np.empty(2 * n, dtype=object)
+    out_subject[0::2] = subjects
+    out_subject[1::2] = OVERALL
+    overall = np.zeros(2 * n, dtype=bool)
+    overall[1::2] = True
+    yield pd.DataFrame({
         "seq": np.repeat(seq, 2),
-        "user_id": np.repeat(user, 2),
-        "subject": np.ravel(np.column_stack([batch["subject"].to_numpy(), np.full(n, OVERALL)])),
-        "value": np.ravel(np.column_stack([np.where(kind == NUMBER, values, 0.0),
-                                           np.where(mean_kind == NUMBER, means, 0.0)])),
-        "kind": np.ravel(np.column_stack([kind, mean_kind])).astype("int32"),
-        "is_overall": np.tile([False, True], n),
+        "user_id": np.full(2 * n, key[0], dtype=object),
+        "subject": out_subject,
+        "value": out_value,
+        "kind": out_kind,
+        "is_overall": overall,
     })
-    yield out
 
 
 def score_averages_stream(scores: DataFrame) -> DataFrame:
