@@ -9,14 +9,15 @@ units, and their totals are a two-level prefix sum:
    task sends one row per key and block; a window over these small rows (partitioned by
    key, one row per block) gives every key's size and, for hot keys, the sum of all
    earlier blocks -- the block offset;
-2. the main pass tags the rows of hot keys with their block (a join with the hot keys,
-   at most ``rows / hot_rows`` of them), computes the running total inside each
-   ``(key, block)`` with one shuffle of the full data, and adds the offset (a join with
-   the offsets of hot keys only).
+2. the main pass looks up each row's ``(key, block)`` among the blocks of hot keys (one
+   left join with a table of at most ``rows / hot_rows`` keys times their blocks): a
+   match marks the row hot and gives its block offset; other rows keep their key whole
+   in one block with offset 0. Then one shuffle of the full data by ``(key, block)``
+   feeds the running total inside each block.
 
-Keys that are not hot stay in one block with offset 0, so long-tail keys never fragment
-into many small blocks. Both joined tables are bounded by the number of hot keys and
-blocks; adaptive execution broadcasts them when their real size is small. The result is
+Keys that are not hot stay in one block, so long-tail keys never fragment into many
+small blocks. The joined table is bounded by the hot keys and their blocks; adaptive
+execution broadcasts it when its real size is small. The result is
 exact: sums of the same values in the same order within a block, with whole-block sums
 added in front.
 """
@@ -61,18 +62,18 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     sized = totals.withColumn("_key_rows", F.sum("_rows").over(whole_key))
     hot_blocks = sized.where(F.col("_key_rows") > hot_rows).select(
-        *keys, "_blk", *[F.sum(f"_tot_{n}").over(earlier).alias(f"_off_{n}") for n in names])
-    hot_keys = hot_blocks.select(*keys).distinct().withColumn("_hot", F.lit(True))
+        *keys, "_blk", F.lit(True).alias("_hot"),
+        *[F.sum(f"_tot_{n}").over(earlier).alias(f"_off_{n}") for n in names])
 
     # Pass 2: running totals inside each block, plus the offset of the block.
-    tagged = prepared.join(hot_keys, keys, "left").withColumn(
-        "_blk", F.when(F.col("_hot"), block).otherwise(F.lit(0)))
+    tagged = (prepared.withColumn("_blk", block)
+              .join(hot_blocks, [*keys, "_blk"], "left")
+              .withColumn("_blk", F.when(F.col("_hot"), F.col("_blk")).otherwise(F.lit(-1))))
     in_block = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     out = tagged
     for name in names:
         out = out.withColumn(f"_in_{name}", F.sum(f"_v_{name}").over(in_block))
-    out = out.join(hot_blocks, [*keys, "_blk"], "left")
     for name in names:
         off, inb = F.col(f"_off_{name}"), F.col(f"_in_{name}")
         if name in counts:
