@@ -29,12 +29,14 @@ def test_payload_rejects(spark):
            good.replace("08.25272Z", "08.25272"), good.replace('"passenger_cnt":1', '"passenger_cnt":40000'),
            good.replace('"is_start":true', '"is_start":false'), "[1,2]", good + " x"]
     rows = [(0, i, T, None if v is None else v.encode()) for i, v in enumerate([good] + bad)]
+    rows.append((1, 0, T, ("\n " + good + "\r\n").encode()))
     df = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
     decoded = ride_payload.decode_rides(df).collect()
     rejected = ride_payload.rejected_records(df).collect()
-    assert [r.offset for r in decoded] == [0]
+    assert sorted((r.partition, r.offset) for r in decoded) == [(0, 0), (1, 0)]
+    decoded = [r for r in decoded if r.partition == 0]
     assert decoded[0].start_time == T.replace(tzinfo=None) and decoded[0].driver_id is None
-    assert sorted(r.offset for r in rejected) == list(range(1, len(bad) + 1))
+    assert sorted(r.offset for r in rejected if r.partition == 0) == list(range(1, len(bad) + 1))
 
 
 def test_csv_lines(spark):
