@@ -179,3 +179,29 @@ def test_csv_file_stream_equals_batch(spark, scratch):
                                   "file_name string, line_no long, line string")
     want = Counter(ride_csv.valid_rides(ride_csv.parse_lines(table)).collect())
     assert Counter(r for r in valid) == want
+
+
+def test_topic_stream_ignores_bad_records(spark, scratch):
+    from cityflow.schemas import TOPIC_RECORD
+    from cityflow.sources import ride_payload
+    feed = Feed(spark, scratch)
+
+    def records(rides, first_offset, extra=()):
+        enc = ride_payload.encode_rides(spark.createDataFrame(rides, RIDE_EVENT)).collect()
+        values = [r.value for r in enc] + list(extra)
+        return spark.createDataFrame(
+            [(None, v, "cleansedRides", 0, first_offset + i, T0 + timedelta(minutes=7, seconds=i), 0)
+             for i, v in enumerate(values)], TOPIC_RECORD)
+
+    # 31 starts at minute 7 in one cell, a made-up truncated payload, and an event whose
+    # own point is outside the region; then a later event that moves the watermark on.
+    first = records([_ride(i, True, 7) for i in range(31)] + [_ride(99, True, 7, lon=0.0)], 0,
+                    extra=[b'{"ride_id":1,"is_st', None])
+    feed.parquet(first)
+    feed.parquet(records([_ride(200, True, 40)], 100))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    stream = ride_streams.read_topic_files(spark, feed.source, max_files_per_trigger=1)
+    ride_streams.start_append(ride_streams.popular_places_from_topic_stream(stream), out, ckpt).awaitTermination()
+    got = sorted((r.window_end_ms, r["count"]) for r in spark.read.parquet(out).collect())
+    ms = lambda m: int((T0 + timedelta(minutes=m)).timestamp() * 1000)
+    assert got == [(ms(10), 31), (ms(15), 31), (ms(20), 31)]
