@@ -31,7 +31,7 @@ def ride_payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = cleanse_and_publish(spark, data_dir)
     parsed = ride_payload.parse_payloads(records, require_end_time=False)
-    return rows_where(parsed, F.col("valid")).select(*RIDE_COLUMNS)
+    return rows_where(parsed, F.col("valid"), RIDE_COLUMNS)
 
 
 def ride_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,19 +132,15 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def _only(parsed: DataFrame, kind: str) -> DataFrame:
-    return rows_where(parsed, F.col("kind") == F.lit(kind))
-
-
 def valid_rides(parsed: DataFrame, key_cols=("file_name", "line_no")) -> DataFrame:
     """Typed ride events of the valid lines, each with its file name and line number."""
-    return _only(parsed, "valid").select(*key_cols, *RIDE_COLUMNS)
+    return rows_where(parsed, F.col("kind") == F.lit("valid"), [*key_cols, *RIDE_COLUMNS])
 
 
 def rejected_lines(parsed: DataFrame, key_cols=("file_name", "line_no"),
                    line_col: str = "line") -> DataFrame:
     """The quarantine: each invalid line exactly as stored, with the reason it failed."""
-    return _only(parsed, "invalid").select(*key_cols, line_col, "reason")
+    return rows_where(parsed, F.col("kind") == F.lit("invalid"), [*key_cols, line_col, "reason"])
 
 
 def number_file_lines(lines: DataFrame) -> DataFrame:
