@@ -20,7 +20,7 @@ def cleanse_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Send them with :func:`cityflow.sources.topics.publish`.
     """
-    return ride_payload.encode_rides(ride_cleansing(spark, data_dir))
+    return ride_payload.encode_rides(tables.spread(ride_cleansing(spark, data_dir)))
 
 
 def ride_payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,12 @@ def ride_payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ride events of the valid topic records, with their topic position."""
-    return ride_payload.decode_rides(tables.ride_messages(spark, data_dir))
+    return ride_payload.decode_rides(tables.spread(tables.ride_messages(spark, data_dir)))
 
 
 def ride_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records whose value does not decode into a ride event."""
-    return ride_payload.rejected_records(tables.ride_messages(spark, data_dir))
+    return ride_payload.rejected_records(tables.spread(tables.ride_messages(spark, data_dir)))
 
 
 def ride_message_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

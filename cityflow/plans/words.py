@@ -11,7 +11,7 @@ from cityflow.sources import tables
 
 def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token occurrence: ``line_id, source, pos, word``."""
-    return ops.tokenize(tables.text_lines(spark, data_dir))
+    return ops.tokenize(tables.spread(tables.text_lines(spark, data_dir)))
 
 
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
