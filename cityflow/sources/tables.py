@@ -60,7 +60,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     partitions; this shuffle is only ever taken for small inputs. A wide input is returned
     unchanged, so large tables are not shuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)
