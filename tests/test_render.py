@@ -25,8 +25,11 @@ def test_matches_shortest_text(spark):
         rng.integers(0x30000000, 0x3A800000, 1000, dtype=np.uint32),   # below 1e-3
     ])
     values = np.concatenate([bits.view(np.float32), -bits[:500].view(np.float32),
-                             np.array([1e7, 9999999.0, 0.001, 5e-4, np.nan], dtype=np.float32)])
+                             np.array([1e7, 9999999.0, 0.001, 5e-4], dtype=np.float32)])
     df = spark.createDataFrame(pd.DataFrame({"v": values.astype(np.float64)})).selectExpr("cast(v as float) as v")
+    # NaN is built in SQL: converting pandas through Arrow would turn it into null.
+    df = df.union(spark.sql("SELECT CAST('NaN' AS FLOAT) AS v"))
+    values = np.append(values, np.float32(np.nan))
     got = [r.t for r in df.select(java_float_text("v").alias("t")).collect()]
     want = [_shortest(np.float32(v)) for v in values]
     bad = [(float(v), g, w) for v, g, w in zip(values, got, want) if g != w]
