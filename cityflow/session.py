@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC so that timestamps render the same everywhere,
 # and adaptive execution so that shuffle partitions, skewed joins and broadcast
@@ -32,13 +35,23 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
     It is the ``spark.checkpoint.dir`` of the session (or the directory set with
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a machine-local
-    temporary folder: on a cluster such a folder is invisible to other executors
-    and is lost with its host.
+    ``SparkContext.setCheckpointDir``). Where neither is set, a session that runs in one
+    local process gets a new temporary folder; on a cluster such a folder would be
+    invisible to other executors, so the setting is required there.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = tempfile.mkdtemp(prefix="cityflow-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared folder, so that later steps neither
+    repeat its work nor lose it with an executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

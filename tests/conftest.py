@@ -2,7 +2,8 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+
+from cityflow.session import build_session
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -12,17 +13,11 @@ def spark():
     # Python workers import the package from the repository folder.
     os.environ["PYTHONPATH"] = os.pathsep.join(
         p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
-    session = (SparkSession.builder.master("local[*]")
-               .appName("cityflow-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false")
-               .getOrCreate())
+    session = build_session("cityflow-tests", "local[*]", {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp"),
+    })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        shared = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.sparkContext.setCheckpointDir(shared)
-        session.conf.set("spark.checkpoint.dir", shared)
     yield session
     session.stop()
 
