@@ -17,26 +17,25 @@ KEYS_PER_BLOCK = 4
 
 
 class BloomFilter:
-    """The keys of ``column`` in ``keys``; ``count`` is their number."""
+    """The 64-bit hashes in ``column`` of ``keys``; ``count`` is about their number."""
 
     def __init__(self, keys: DataFrame, column: str, count: int):
         self.blocks = 1 << min(MAX_BLOCKS, max(1, count // KEYS_PER_BLOCK)).bit_length() - 1
-        blocks = keys.where(F.col(column).isNotNull()).select(
-            self._block(F.col(column)).alias("block"), self._bits(F.col(column)).alias("bits"))
+        key = F.col(column)
+        blocks = keys.where(key.isNotNull()).select(self._block(key).alias("block"), self._bits(key).alias("bits"))
         empty = keys.sparkSession.range(self.blocks).select(F.col("id").alias("block"), F.lit(0).cast("long").alias("bits"))
         full = blocks.union(empty).groupBy("block").agg(F.bit_or("bits").alias("bits"))
         self.array = full.agg(F.sort_array(F.collect_list(F.struct("block", "bits"))).getField("bits")).scalar()
 
     def _block(self, key: Column) -> Column:
-        return F.xxhash64(key).bitwiseAND(F.lit(self.blocks - 1))
+        return key.bitwiseAND(F.lit(self.blocks - 1))
 
     def _bits(self, key: Column) -> Column:
-        hashed = F.xxhash64(key)
-        bit = lambda shift: F.call_function(
-            "shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, shift).bitwiseAND(F.lit(63)).cast("int"))
-        return bit(58).bitwiseOR(bit(52)).bitwiseOR(bit(46)).bitwiseOR(bit(40))
+        a, b, c, d = (F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key, shift).cast("int"))
+                      for shift in (58, 52, 46, 40))  # a shift takes the last six bits of its distance
+        return a.bitwiseOR(b).bitwiseOR(c).bitwiseOR(d)
 
     def may_hold(self, key: Column) -> Column:
-        """Whether ``key`` may be among the keys; false is certain. Null gives null."""
+        """Whether the hash ``key`` may be among the keys; false is certain. Null gives null."""
         bits = self._bits(key)
         return F.get(self.array, self._block(key).cast("int")).bitwiseAND(bits) == bits

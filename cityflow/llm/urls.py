@@ -44,7 +44,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         F.first(F.length("path")).alias("path_length"))
     # Labels of a host and lengths of a path are bounded by the lengths of URLs.
     shapes = listed.groupBy("labels", "path_length").count().collect()
-    known = BloomFilter(listed, "rule", sum(s["count"] for s in shapes))
+    known = BloomFilter(listed.select(F.xxhash64("rule").alias("key")), "key", sum(s["count"] for s in shapes))
     if sum(s["count"] for s in shapes) <= BROADCAST_RULES:
         listed = F.broadcast(listed)
 
@@ -52,7 +52,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     urls = pages.select(F.col(url_col).alias("url")).where("url IS NOT NULL").distinct().select(
         "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     hits = (urls.select("url", "host", F.explode(F.array_distinct(F.array(*forms)) if forms else F.array().cast("array<string>")).alias("form"))
-            .where(known.may_hold(F.col("form"))))
+            .where(known.may_hold(F.xxhash64("form"))))
     exact = hits.join(listed, (F.col("form") == F.col("rule")) & (
         (F.col("host") == F.substring("form", 1, F.col("host_length")))
         | F.endswith("host", F.concat(F.lit("."), F.expr("substring(form, 1, host_length)")))))
