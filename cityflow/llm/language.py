@@ -167,15 +167,16 @@ class LanguageModel:
 
     def calibrate(self, texts: pa.Array, langs: list[str], slack: float = 1.5, least: float = 4.0) -> LanguageModel:
         """Set how far the cross-entropy of a text may lie above the middle one of its
-        language: ``slack`` times as far as any of these texts. Short texts scatter more, by
-        the root of their length; ``least`` is the limit for one character at least."""
+        language: ``slack`` times as far as all but one in 200 of these texts. Short texts
+        scatter more, by the root of their length; ``least`` is the limit for one character
+        at least."""
         length, entropy = self.cross_entropy(texts)
         self.typical, self.spread = np.zeros((2, len(self.langs)))
         for i, lang in enumerate(self.langs):
             own = (np.array(langs, object) == lang) & (length > 0)
             if own.any():
                 self.typical[i] = np.median(entropy[own, i])
-                self.spread[i] = max(least, slack * ((entropy[own, i] - self.typical[i]) * _root(length[own])).max())
+                self.spread[i] = max(least, slack * np.quantile((entropy[own, i] - self.typical[i]) * _root(length[own]), 0.995))
         return self
 
 
