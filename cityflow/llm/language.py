@@ -29,8 +29,11 @@ from cityflow.llm.words import pieces
 ORDER = 4
 #: The most frequent runs kept over all languages: bounds the model to some 200 MB.
 MODEL_RUNS = 4_000_000
-#: Labelled texts that set the limits of acceptance.
+#: One labelled text in 20 is kept from the counts. Up to 5,000 of these set the limits of
+#: acceptance; a language with fewer than 20 of them gets no limit.
+CALIBRATION_PART = 20
 CALIBRATION_TEXTS = 5_000
+MIN_CALIBRATION_TEXTS = 20
 UNKNOWN = "und"
 _START, _FLUSH = 1, 4_000_000
 
@@ -171,10 +174,10 @@ class LanguageModel:
         scatter more, by the root of their length; ``least`` is the limit for one character
         at least."""
         length, entropy = self.cross_entropy(texts)
-        self.typical, self.spread = np.zeros((2, len(self.langs)))
+        self.typical, self.spread = np.full((2, len(self.langs)), np.inf)
         for i, lang in enumerate(self.langs):
             own = (np.array(langs, object) == lang) & (length > 0)
-            if own.any():
+            if own.sum() >= MIN_CALIBRATION_TEXTS:
                 self.typical[i] = np.median(entropy[own, i])
                 self.spread[i] = max(least, slack * np.quantile((entropy[own, i] - self.typical[i]) * _root(length[own]), 0.995))
         return self
@@ -188,14 +191,15 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Fit models from all rows with a label and a text."""
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"),
                            F.xxhash64(id_col).alias("order")).where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = (labelled.select("lang", "text").mapInArrow(_count, "lang string, run long, n long")
+    spare = F.pmod("order", F.lit(CALIBRATION_PART)) == 0
+    counts = (labelled.where(~spare).select("lang", "text").mapInArrow(_count, "lang string, run long, n long")
               .groupBy("lang", "run").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "run").limit(MODEL_RUNS).toArrow())
     langs = sorted(set(counts["lang"].unique().to_pylist()))
     model = LanguageModel(langs)
     if not langs:
         return model
     model.fit(np.searchsorted(langs, counts["lang"].to_numpy()), counts["run"].to_numpy().view(np.uint64), counts["n"].to_numpy())
-    sample = labelled.orderBy("order").limit(CALIBRATION_TEXTS).select("lang", "text").toArrow()
+    sample = labelled.where(spare).orderBy("order").limit(CALIBRATION_TEXTS).select("lang", "text").toArrow()
     return model.calibrate(sample["text"].combine_chunks(), sample["lang"].to_pylist())
 
 

@@ -27,6 +27,8 @@ CORE = 0.75
 ROUNDS = 3
 #: Smaller groups are judged together.
 MIN_GROUP = 200
+#: Up to this many groups are sent to every task; more are joined by a shuffle.
+BROADCAST_GROUPS = 10_000
 #: Variance that every statistic has at least (on its transformed scale), so that groups
 #: of nearly equal texts don't reject small differences.
 MIN_VARIANCE = 0.1
@@ -104,26 +106,28 @@ def outliers(stats: DataFrame, values: Sequence[str], groups: Sequence[str]) ->
     group it lies from the group's centre (squared Mahalanobis distances). ``stats`` is read
     several times, so it should be stored. Null values of ``groups`` are groups of their
     own; the rows of all groups below ``MIN_GROUP`` rows form one group."""
-    sizes = stats.groupBy(*groups).count()
+    sizes = saved(stats.groupBy(*groups).count())
+    # Sending a short list of groups to every task leaves a large group's rows where they are.
+    side = F.broadcast if sizes.count() <= BROADCAST_GROUPS else lambda groups: groups
     key = F.struct(*groups)
     small = sizes.where(F.col("count") < MIN_GROUP).select(key.alias("small"))
-    rows = saved(stats.withColumn("group", key).join(small, F.col("group") == F.col("small"), "left")
+    rows = saved(stats.withColumn("group", key).join(side(small), F.col("group") == F.col("small"), "left")
                  .withColumn("group", F.when(F.col("small").isNull(), F.col("group"))).drop("small")
                  .withColumn("group", F.struct("group")))
     middle = rows.groupBy("group").agg(*[F.percentile_approx(v, 0.5).alias(f"m_{v}") for v in values])
-    spread = rows.join(middle, "group").groupBy("group").agg(
+    spread = rows.join(side(middle), "group").groupBy("group").agg(
         F.array(*[F.first(f"m_{v}") for v in values]).alias("centre"),
         *[F.percentile_approx(F.abs(F.col(v) - F.col(f"m_{v}")), 0.5).alias(f"s_{v}") for v in values])
     # The first distances take each statistic by itself: its middle, and 1.48 times its median deviation.
     deviation = [F.sqrt(F.pow(1.48 * F.col(f"s_{v}"), F.lit(2.0)) + MIN_VARIANCE) for v in values]
     current = saved(spread.select("group", "centre", F.array(*[
         F.array(*[F.lit(0.0)] * i, d) for i, d in enumerate(deviation)]).alias("root")))
-    measured = lambda: rows.join(current, "group").withColumn("distance", _distance(values)).drop("centre", "root")
+    measured = lambda: rows.join(side(current), "group").withColumn("distance", _distance(values)).drop("centre", "root")
     for _ in range(ROUNDS):
         limit = measured().groupBy("group").agg(F.percentile_approx("distance", CORE).alias("limit"))
-        current = saved(_estimates(measured().join(limit, "group").where(F.col("distance") <= F.col("limit")), values))
+        current = saved(_estimates(measured().join(side(limit), "group").where(F.col("distance") <= F.col("limit")), values))
     halves = measured().groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("half"))
-    return measured().join(halves, "group").withColumn(
+    return measured().join(side(halves), "group").withColumn(
         "distance", F.col("distance") / F.greatest("half", F.lit(1.0))).drop("group", "half")
 
 

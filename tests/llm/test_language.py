@@ -25,7 +25,7 @@ def test_odd_texts(spark):
     rng = random.Random(1)
     words = {"de": "der die das und ist nicht ein".split(), "en": "the of and to in that is".split()}
     docs = spark.createDataFrame([(i, " ".join(rng.choices(words[lang], k=rng.randint(2, 40))), lang)
-                                  for i, lang in enumerate(["de", "en"] * 40)], "doc_id long, text string, lang string")
+                                  for i, lang in enumerate(["de", "en"] * 900)], "doc_id long, text string, lang string")
     texts = ["", None, " 12 !? \U0001F600", "that is the", "DAS IST EIN", "d", "the \x01 and", "\U00010400", "und " * 30000,
              "qxzj vvkq jjxq zzqx kqzj" * 5]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
