@@ -69,7 +69,7 @@ class Words:
         return len(self.start)
 
 
-def pieces(texts: pa.Array, size: int = 4 << 20):
+def pieces(texts: pa.Array, size: int = 1 << 20):
     """Cut a column into slices of about ``size`` bytes (at least one text each), so that
     the working memory of a Python worker does not depend on the length of the texts.
     Yields the first row and the slice."""
