@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.llm.words import word_array
+from cityflow.session import saved
 
 #: The usual one-line notices, by SPDX identifier.
 NOTICES = {
@@ -45,7 +46,7 @@ def _python_terms(text: str) -> set[str]:
 
 def scan(files: DataFrame, notices: Mapping[str, list[str]] = NOTICES, path_col: str = "path", text_col: str = "text",
          min_cosine: float = MIN_COSINE) -> DataFrame:
-    """Add ``license``, ``similarity`` and ``license_dir`` to every row.
+    """Add ``license``, ``similarity`` and ``license_dir`` to every row, without its text.
 
     ``license_dir`` is null for a licence found in the file itself, else the directory that
     it is inherited from ("" is the top). All three are null if there is none. Of equally
@@ -81,14 +82,14 @@ def scan(files: DataFrame, notices: Mapping[str, list[str]] = NOTICES, path_col:
             F.struct((squares(F.array_intersect(known, F.array(*map(F.lit, sorted(terms))))) / F.sqrt(length * sum(weight[t] ** 2 for t in terms))).alias("similarity"),
                      F.lit(name).alias("license")) for name, terms in templates]))
 
-    kept = [c for c in files.columns if c not in ("license", "similarity", "license_dir")]
+    kept = [c for c in files.columns if c not in (text_col, "license", "similarity", "license_dir")]
     path = F.col(path_col)
     rows = files.select(
         F.struct(*[F.col(c) for c in kept]).alias("row"), F.regexp_extract(path, r"(?s)^(.*/)?([^/]*)$", 1).alias("dir"),
         F.regexp_extract(path, r"(?s)^(.*/)?([^/]*)$", 2).alias("name"),
         (F.array_max(F.transform(F.filter(F.split(text, "\n"), lambda line: F.lower(line).rlike("|".join(map(re.escape, sorted(rare))))), similarity))
          if rare else F.lit(None).cast("struct<similarity:double,license:string>")).alias("own"))
-    rows = rows.withColumn("own", F.when(F.col("own.similarity") >= min_cosine, F.col("own")))
+    rows = saved(rows.withColumn("own", F.when(F.col("own.similarity") >= min_cosine, F.col("own"))))
 
     governed = rows.where(F.col("own").isNotNull() & F.col("name").rlike(LICENSE_FILE)).groupBy(F.col("dir").alias("above")).agg(
         F.max("own").alias("inherited"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.llm.urls import url_host, url_path
-from cityflow.session import shared_dir
+from cityflow.session import saved, shared_dir
 
 #: Smaller payloads are stored again each time: a revisit record would save little.
 MIN_REVISIT_BYTES = 1000
@@ -200,7 +200,7 @@ def pages_through_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(pages.select(F.col("page_id").alias("record_id"), "url", F.timestamp_seconds("page_id").alias("captured"),
                                 F.col("html").alias("payload")), path)
-    index = merged_index(read_archives(spark, path))
+    index = merged_index(saved(read_archives(spark, path)))
     sizes = index.where("record_type = 'response'").select(F.col("record_id").alias("response"), F.col("payload_bytes").alias("size")).distinct()
     return index.join(sizes, F.col("refers_to") == F.col("response"), "left").select(
         F.col("record_id").alias("page_id"), F.coalesce("payload_bytes", "size").alias("payload_bytes"), "payload_digest",
