@@ -99,17 +99,18 @@ def ride_durations(events: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     in seconds (negative when the ride ends before it starts) and the cells of its start
     and end points.
 
-    Exact copies collapse into one event. When an end event was sent again with
-    corrected values, the one that arrived last (largest ``arrival``) is used. A ride
+    Exact copies collapse into one event. When an event was sent again with corrected
+    values, the version that arrived last (largest ``arrival``) among those with a time is
+    used, with its time and its point. A ride
     has a handful of events, so the grouping by ride id is one evenly spread shuffle,
     combined partially in each task.
     """
-    end_key = F.struct(F.col("arrival"), F.col("end_time"), F.col("end_lon"), F.col("end_lat"))
+    start = F.struct("arrival", "start_time", "start_lon", "start_lat")
+    end = F.struct("arrival", "end_time", "end_lon", "end_lat")
     per_ride = events.groupBy("ride_id").agg(
-        F.min(F.when(F.col("is_start"), F.col("start_time"))).alias("start_time"),
-        F.min(F.when(F.col("is_start"), F.struct("start_lon", "start_lat"))).alias("_start"),
-        F.max(F.when(~F.col("is_start"), end_key)).alias("_end"),
-    )
+        F.max(F.when(F.col("is_start") & F.col("start_time").isNotNull(), start)).alias("_start"),
+        F.max(F.when(~F.col("is_start") & F.col("end_time").isNotNull(), end)).alias("_end"),
+    ).withColumn("start_time", F.col("_start.start_time"))
     paired = per_ride.where(F.col("start_time").isNotNull() & F.col("_end.end_time").isNotNull())
     seconds = (F.unix_micros(F.col("_end.end_time")) - F.unix_micros(F.col("start_time"))) / 1_000_000
     return paired.select(

@@ -10,12 +10,12 @@ from cityflow.sources import ride_csv, tables
 
 def ride_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ride events of the valid lines of the raw ride files, keyed by file and line."""
-    return ride_csv.valid_rides(ride_csv.parse_lines(tables.spread(tables.ride_feed(spark, data_dir))))
+    return ride_csv.valid_rides(ride_csv.parse_lines(tables.ride_feed(spark, data_dir)))
 
 
 def ride_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the raw ride files that are neither header, blank nor valid, with a reason."""
-    return ride_csv.rejected_lines(ride_csv.parse_lines(tables.spread(tables.ride_feed(spark, data_dir))))
+    return ride_csv.rejected_lines(ride_csv.parse_lines(tables.ride_feed(spark, data_dir)))
 
 
 def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -26,6 +26,7 @@ def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         "value",
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"))
     return ride_csv.number_file_lines(raw)

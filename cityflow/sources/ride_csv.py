@@ -147,21 +147,22 @@ def number_file_lines(lines: DataFrame) -> DataFrame:
     """Give lines read by the text source their 1-based number within their file.
 
     ``lines`` must come straight from ``spark.read.text`` (or a micro-batch of
-    ``readStream.text``) with ``_metadata.file_name`` and ``_metadata.file_block_start``
-    selected as ``file_name`` and ``block_start``. A split of a file is read by one task
+    ``readStream.text``) with ``_metadata.file_path``, ``file_name`` and ``file_block_start``
+    selected as ``path``, ``file_name`` and ``block_start``. Files of the same name in
+    different folders are told apart by their paths. A split of a file is read by one task
     in order, so inside a split the generated row id counts up by one per line. Each
     split's first row id and line count, and a running total of line counts over the
     splits of a file, turn the row id into a line number without collecting a file in
     one task. Only one small row per split is shuffled.
     """
     ids = lines.withColumn("_rid", F.monotonically_increasing_id())
-    blocks = ids.groupBy("file_name", "block_start").agg(
+    blocks = ids.groupBy("path", "block_start").agg(
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(
-        Window.partitionBy("file_name").orderBy("block_start")
+        Window.partitionBy("path").orderBy("block_start")
         .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.withColumn("_before", F.coalesce(before, F.lit(0)))
-    numbered = ids.join(blocks, ["file_name", "block_start"])
+    numbered = ids.join(blocks, ["path", "block_start"])
     return numbered.select(
         "file_name",
         (F.col("_before") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
