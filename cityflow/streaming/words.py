@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -109,7 +110,7 @@ def main(argv: list[str] | None = None) -> None:
                         help="checkpoint folder (default: a new folder under spark.checkpoint.dir)")
     args = parser.parse_args(argv)
     spark = build_session("socket-word-count")
-    checkpoint = args.checkpoint or f"{shared_dir(spark)}/socket-word-count"
+    checkpoint = args.checkpoint or f"{shared_dir(spark)}/socket-word-count-{uuid.uuid4().hex}"
     query = (live_word_counts(read_socket(spark, args.host, args.port))
              .writeStream.format("console").outputMode("append")
              .option("checkpointLocation", checkpoint).start())
