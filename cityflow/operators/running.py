@@ -1,25 +1,17 @@
-"""Running totals per key in a given order, with hot keys split into blocks.
+"""Running totals per key in a given order, with large keys cut into blocks.
 
 A running total is a window function over ``partitionBy(key).orderBy(order)``; as such
-it sends every row of a key to one task, and one key may hold a third of all rows. Keys
-with more than ``hot_rows`` rows are therefore cut into blocks of ``block_size`` order
-units, and their totals are a two-level prefix sum:
+it sends every row of a key to one task, and one key may hold a third of all rows. Every
+key is therefore cut into as many blocks as its number of rows asks for, of equal width
+in the order column:
 
-1. a first pass totals the rows per ``(key, block)`` with a partial aggregate, so each
-   task sends one row per key and block; a window over these small rows (partitioned by
-   key, one row per block) gives every key's size and, for hot keys, the sum of all
-   earlier blocks -- the block offset;
-2. the main pass looks up each row's ``(key, block)`` among the blocks of hot keys (one
-   left join with a table of at most ``rows / hot_rows`` keys times their blocks): a
-   match marks the row hot and gives its block offset; other rows keep their key whole
-   in one block with offset 0. Then one shuffle of the full data by ``(key, block)``
-   feeds the running total inside each block.
-
-Keys that are not hot stay in one block, so long-tail keys never fragment into many
-small blocks. The joined table is bounded by the hot keys and their blocks; adaptive
-execution broadcasts it when its real size is small. The result is
-exact: sums of the same values in the same order within a block, with whole-block sums
-added in front.
+1. a partial aggregate counts the rows of each key and finds its range of the order
+   column. Only keys of several blocks stay in this table, so it has at most one row for
+   each ``block_rows`` rows of input;
+2. their rows are totalled by block, and a window over the blocks of a key gives the sum
+   of all earlier blocks;
+3. one shuffle of the data by key and block feeds the running total inside each block,
+   and the sum of the earlier blocks is added.
 """
 
 from __future__ import annotations
@@ -30,18 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Order units per block of a hot key: with line ids or sequence numbers as the order,
-# one block holds at most this many rows of a key.
-DEFAULT_BLOCK_SIZE = 1 << 20
-# A key with more rows than this is split into blocks.
-DEFAULT_HOT_ROWS = 1 << 20
+# About how many rows of a key one task orders.
+DEFAULT_BLOCK_ROWS = 1 << 20
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   measures: dict[str, Column], block_size: int = DEFAULT_BLOCK_SIZE,
-                   counts: Sequence[str] = (), hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                   measures: dict[str, Column], counts: Sequence[str] = (),
+                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add, for each measure, its running sum over the rows of the same key ordered by
-    ``order`` (current row included). The first ``order`` column must be numeric; ties in
+    ``order`` (current row included). The first ``order`` column must be a whole number; ties in
     ``order`` are broken arbitrarily, so tied rows should be interchangeable copies.
 
     ``measures`` maps output names to the per-row value to sum; nulls are skipped. The
@@ -53,22 +42,19 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     prepared = df
     for name, value in measures.items():
         prepared = prepared.withColumn(f"_v_{name}", value)
-    block = F.floor(F.col(order[0]) / F.lit(block_size))
+    first = F.col(order[0])
+    blocks = F.ceil(F.count(F.lit(1)) / F.lit(block_rows))
+    wide = prepared.groupBy(*keys).agg(
+        blocks.alias("_blocks"), F.min(first).alias("_lo"), F.max(first).alias("_hi")).where("_blocks > 1").select(
+        *keys, "_lo", F.expr("(_hi - _lo) div _blocks + 1").alias("_width"))
+    placed = (prepared.join(wide, keys, "left")
+              .withColumn("_blk", F.coalesce(F.floor((first - F.col("_lo")) / F.col("_width")), F.lit(0))))
 
-    # Pass 1: totals per (key, block), key sizes, and offsets of the blocks of hot keys.
-    totals = prepared.groupBy(*keys, block.alias("_blk")).agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in names])
-    whole_key = Window.partitionBy(*keys)
+    totals = placed.where(F.col("_width").isNotNull()).groupBy(*keys, "_blk").agg(
+        *[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in names])
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    sized = totals.withColumn("_key_rows", F.sum("_rows").over(whole_key))
-    hot_blocks = sized.where(F.col("_key_rows") > hot_rows).select(
-        *keys, "_blk", F.lit(True).alias("_hot"),
-        *[F.sum(f"_tot_{n}").over(earlier).alias(f"_off_{n}") for n in names])
-
-    # Pass 2: running totals inside each block, plus the offset of the block.
-    tagged = (prepared.withColumn("_blk", block)
-              .join(hot_blocks, [*keys, "_blk"], "left")
-              .withColumn("_blk", F.when(F.col("_hot"), F.col("_blk")).otherwise(F.lit(-1))))
+    offsets = totals.select(*keys, "_blk", *[F.sum(f"_tot_{n}").over(earlier).alias(f"_off_{n}") for n in names])
+    tagged = placed.join(offsets, [*keys, "_blk"], "left")
     in_block = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     out = tagged
@@ -82,12 +68,12 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             total = (F.when(off.isNull() & inb.isNull(), F.lit(None))
                      .otherwise(F.coalesce(off, F.lit(0)) + F.coalesce(inb, F.lit(0))))
         out = out.withColumn(name, total)
-    drop = ["_blk", "_hot"] + [f"_{p}_{n}" for n in names for p in ("v", "in", "off")]
+    drop = ["_blk", "_lo", "_width"] + [f"_{p}_{n}" for n in names for p in ("v", "in", "off")]
     return out.drop(*drop)
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "count",
-                  block_size: int = DEFAULT_BLOCK_SIZE, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Number of rows of the same key at or before each row in ``order``."""
     return running_totals(df, keys, order, {name: F.lit(1).cast("long")},
-                          block_size=block_size, counts=[name], hot_rows=hot_rows)
+                          counts=[name], block_rows=block_rows)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions.render import java_float_text
-from cityflow.operators.running import DEFAULT_BLOCK_SIZE, DEFAULT_HOT_ROWS, running_totals
+from cityflow.operators.running import DEFAULT_BLOCK_ROWS, running_totals
 
 OVERALL = "overall"
 
@@ -27,8 +27,7 @@ def _pair_rows(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(score, overall)))
 
 
-def score_averages(scores: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
-                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def score_averages(scores: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Two rows per input score, in the columns ``seq, user_id, subject, value, is_overall``.
 
     Ordered by ``seq`` within each user. The running sums are split into blocks of
@@ -39,7 +38,7 @@ def score_averages(scores: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
     totals = running_totals(
         scores.select("seq", "user_id", "subject", "value"), ["user_id"], ["seq"],
         {"_sum": value, "_n": F.when(value.isNotNull(), F.lit(1)).cast("long")},
-        block_size=block_size, counts=["_n"], hot_rows=hot_rows)
+        counts=["_n"], block_rows=block_rows)
     with_mean = totals.withColumn(
         "mean", F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")))
     return _pair_rows(with_mean)

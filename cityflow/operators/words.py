@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions.text import tokens as token_array
-from cityflow.operators.running import DEFAULT_BLOCK_SIZE, DEFAULT_HOT_ROWS, running_count
+from cityflow.operators.running import DEFAULT_BLOCK_ROWS, running_count
 
 
 def tokenize(lines: DataFrame, text_col: str = "text", keep=("line_id", "source")) -> DataFrame:
@@ -29,12 +29,10 @@ def count_lines(counts: DataFrame) -> DataFrame:
                  F.lit(")")).alias("line"))
 
 
-def running_word_counts(tokens_df: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
-                        hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def running_word_counts(tokens_df: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """For each token in reading order (``line_id``, then ``pos``), the number of
     occurrences of its word so far, this one included. Frequent words are split into
     blocks of line ids (see :mod:`cityflow.operators.running`)."""
     counted = running_count(tokens_df.select("line_id", "pos", "word"), ["word"],
-                            ["line_id", "pos"], name="count", block_size=block_size,
-                            hot_rows=hot_rows)
+                            ["line_id", "pos"], name="count", block_rows=block_rows)
     return counted.select("line_id", "pos", "word", "count")

@@ -49,23 +49,3 @@ def with_arrival(df: DataFrame) -> DataFrame:
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.row_index").alias("row")))
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a narrow input over the available cores before CPU-heavy work per row
-    (parsing, decoding, tokenizing).
-
-    A table held in a few files or row groups is read by as many tasks, which would leave
-    most cores idle. When ``df`` has fewer partitions than ``min_partitions`` (default:
-    the cluster's default parallelism), its rows are dealt round-robin into that many
-    partitions; this shuffle is only ever taken for small inputs. A wide input is returned
-    unchanged, so large tables are not shuffled.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target)

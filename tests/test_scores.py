@@ -44,8 +44,8 @@ def test_nulls_nan_and_repeats(spark):
 def test_blocks_do_not_change_means(spark):
     rows = [(i, "guest" if i % 3 else f"u{i % 11}", "s", (i % 100) / 10) for i in range(1, 3000)]
     df = spark.createDataFrame(rows, SCHEMA)
-    small = scores.score_averages(df, block_size=37, hot_rows=100).collect()
-    large = scores.score_averages(df, block_size=1 << 40).collect()
+    small = scores.score_averages(df, block_rows=100).collect()
+    large = scores.score_averages(df).collect()
     norm = lambda rs: sorted((r.seq, r.user_id, r.subject, r.value, r.is_overall) for r in rs)
     assert norm(small) == norm(large)
 
@@ -73,8 +73,8 @@ def test_java_float_text(spark):
 def test_hot_user_split_on_table(spark, data_root):
     from cityflow.sources import tables
     df = tables.scores(spark, f"{data_root}/sf0.01")
-    split = scores.score_averages(df, block_size=500, hot_rows=300)
-    whole = scores.score_averages(df, block_size=1 << 40)
+    split = scores.score_averages(df, block_rows=300)
+    whole = scores.score_averages(df)
     norm = lambda d: Counter((r.seq, r.user_id, r.subject, "NaN" if r.value != r.value else r.value,
                               r.is_overall) for r in d.collect())
     assert norm(split) == norm(whole)

@@ -125,7 +125,7 @@ def test_score_stream_restart_equals_batch(spark, scratch):
 
 
 def test_live_word_count_and_totals(spark, scratch):
-    texts = ["Hey Lars", "Hey Sju", "the the THE", "don't stop", "", "--", "the end"]
+    texts = ["Good day", "Good night", "the the THE", "don't stop", "", "--", "the end"]
     feed = Feed(spark, scratch)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     tot, tckpt = os.path.join(scratch, "totals"), os.path.join(scratch, "tckpt")
@@ -149,7 +149,7 @@ def test_live_word_count_and_totals(spark, scratch):
     assert got == want
     totals = dict((r.word, r["count"]) for r in word_streams.read_word_totals(spark, tot).collect())
     assert totals == dict((r.word, r["count"]) for r in word_ops.word_counts(word_ops.tokenize(lines)).collect())
-    assert totals["the"] == 7 and totals["hey"] == 2
+    assert totals["the"] == 7 and totals["good"] == 2
 
 
 def test_csv_file_stream_equals_batch(spark, scratch):

@@ -1,17 +1,6 @@
-from collections import Counter
-
 from cityflow.sources import tables
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    narrow = spark.range(100).coalesce(1)
-    widened = tables.spread(narrow, min_partitions=4)
-    assert widened.rdd.getNumPartitions() == 4
-    assert Counter(widened.collect()) == Counter(narrow.collect())
-    wide = spark.range(100).repartition(6)
-    assert tables.spread(wide, min_partitions=4) is wide
-
-
 def test_read_table_uses_declared_schema(spark, data_root):
     df = tables.ride_events(spark, f"{data_root}/sf0.001")
     assert [f.name for f in df.schema.fields][:3] == ["ride_id", "is_start", "start_time"]

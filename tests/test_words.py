@@ -31,9 +31,9 @@ def test_running_word_count_sample(spark):
 
 
 def test_running_counts_of_the_two_line_stream(spark):
-    rows = words.running_word_counts(words.tokenize(_lines(spark, [(1, "Hey Lars"), (2, "Hey Sju")])))
+    rows = words.running_word_counts(words.tokenize(_lines(spark, [(1, "Good day"), (2, "Good night")])))
     got = sorted((r.line_id, r.pos, r.word, r["count"]) for r in rows.collect())
-    assert got == [(1, 0, "hey", 1), (1, 1, "lars", 1), (2, 0, "hey", 2), (2, 1, "sju", 1)]
+    assert got == [(1, 0, "good", 1), (1, 1, "day", 1), (2, 0, "good", 2), (2, 1, "night", 1)]
 
 
 def test_token_rules(spark):
@@ -52,8 +52,8 @@ def test_running_counts_split_into_blocks_equal_unsplit(spark):
     rows = [(i, ("the x " * (i % 3 + 1)) + f"w{i % 7}") for i in range(1, 400)]
     rows += rows[:20]
     toks = words.tokenize(_lines(spark, rows))
-    small = words.running_word_counts(toks, block_size=7, hot_rows=50)
-    large = words.running_word_counts(toks, block_size=1 << 30)
+    small = words.running_word_counts(toks, block_rows=50)
+    large = words.running_word_counts(toks)
     key = lambda df: Counter((r.line_id, r.pos, r.word, r["count"]) for r in df.collect())
     assert key(small) == key(large)
     per_word = small.groupBy("word").agg(F.count("*").alias("n"), F.max("count").alias("m"),
@@ -69,7 +69,7 @@ def test_count_lines(spark):
 def test_hot_word_split_on_table(spark, data_root):
     from cityflow.sources import tables
     toks = words.tokenize(tables.text_lines(spark, f"{data_root}/sf0.01"))
-    split = words.running_word_counts(toks, block_size=100, hot_rows=200)
-    whole = words.running_word_counts(toks, block_size=1 << 40)
+    split = words.running_word_counts(toks, block_rows=200)
+    whole = words.running_word_counts(toks)
     key = lambda df: Counter((r.line_id, r.pos, r.word, r["count"]) for r in df.collect())
     assert key(split) == key(whole)
