@@ -110,5 +110,5 @@ def rising_weights(docs: DataFrame, source_col: str = "source") -> DataFrame:
 def documents_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix by rising weights takes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return (mix(docs, rising_weights(docs)).orderBy(F.get("positions", F.lit(0)))
+    return (mix(docs, rising_weights(docs)).orderBy(F.get("positions", F.lit(0)), "doc_id")
             .select("doc_id", "size", "source_size", "target", "taken", "positions"))
