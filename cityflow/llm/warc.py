@@ -36,7 +36,8 @@ def write_archives(captures: DataFrame, path: str) -> None:
     ``path``, one for each partition of a shuffle.
 
     Of captures with equal payloads of at least 1,000 bytes, that with the largest id is
-    the response; rows that repeat this id are responses too. A null payload is empty; a
+    the response; rows that repeat this id are responses too. The others keep only the HTTP
+    headers, with the length of the payload. A null payload is empty; a
     null URL has no header. Line breaks in URLs are written as %0D and %0A.
     """
     sized = captures.select("record_id", "url", "captured", F.coalesce("payload", F.lit("")).alias("payload")).withColumns(
@@ -44,7 +45,7 @@ def write_archives(captures: DataFrame, path: str) -> None:
     kept = sized.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.max("record_id").alias("kept"))
     rows = sized.join(kept, "digest", "left")
     revisit = F.coalesce(F.col("kept") != F.col("record_id"), F.lit(False))
-    body = F.when(revisit, F.lit("")).otherwise(F.concat(F.lit(_HTTP), "size", F.lit("\r\n\r\n"), "payload"))
+    body = F.concat(F.lit(_HTTP), "size", F.lit("\r\n\r\n"), F.when(revisit, "").otherwise(F.col("payload")))
     uri = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     header = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value)
     name = lambda column: F.concat(F.lit("<urn:capture:"), column, F.lit(">"))
@@ -93,7 +94,7 @@ class _Stream:
 
 def _records(content: bytes) -> Iterator[dict]:
     """The records of one archive. The length and digest of a response are those of the
-    payload as read; a revisit takes its digest from its header."""
+    payload as read; a revisit has them in its headers."""
     stream = _Stream(content)
     while True:
         offset = stream.position
@@ -106,9 +107,11 @@ def _records(content: bytes) -> Iterator[dict]:
         number = lambda name: int(m[0]) if (m := re.search(r"-?\d+", fields.get(name, ""))) else None
         row = {"offset": offset, "record_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"),
                "captured": fields.get("WARC-Date") or None, "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
-               "payload_bytes": None, "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:")}
-        if row["record_type"] == "response":
-            payload = body.partition(b"\r\n\r\n")[2]
+               "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:")}
+        http, _, payload = body.partition(b"\r\n\r\n")
+        if row["record_type"] == "revisit":
+            row["payload_bytes"] = int(re.search(rb"Content-Length: (\d+)", http)[1])
+        else:
             row |= {"payload_bytes": len(payload), "payload_digest": hashlib.sha1(payload).hexdigest()}
         yield row
 
@@ -200,8 +203,5 @@ def pages_through_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(pages.select(F.col("page_id").alias("record_id"), "url", F.timestamp_seconds("page_id").alias("captured"),
                                 F.col("html").alias("payload")), path)
-    index = merged_index(saved(read_archives(spark, path)))
-    sizes = index.where("record_type = 'response'").select(F.col("record_id").alias("response"), F.col("payload_bytes").alias("size")).distinct()
-    return index.join(sizes, F.col("refers_to") == F.col("response"), "left").select(
-        F.col("record_id").alias("page_id"), F.coalesce("payload_bytes", "size").alias("payload_bytes"), "payload_digest",
-        "record_type", "refers_to", "url_key", "captured")
+    return merged_index(saved(read_archives(spark, path))).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")

@@ -23,8 +23,10 @@ def test_captures_come_back(spark, scratch):
              (6, "http://a.org/", "small"), (7, "http://a.org/", "WARC/1.1\r\n\r\n" * 30000), (7, "http://a.org/", "other"), (8, "x", "\r\n\r\n")]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string")
     pages.withColumn("payload", F.lit("clash")).write.parquet(f"{scratch}/pages.parquet")
-    got = {(r["page_id"], r["payload_digest"]): r for r in pages_through_archives(spark, scratch).collect()}
-    assert len(got) == 9
+    rows = pages_through_archives(spark, scratch).collect()
+    order = [(r["url_key"], r["captured"]) for r in rows]
+    assert len(rows) == 9 and order == sorted(order)
+    got = {(r["page_id"], r["payload_digest"]): r for r in rows}
     for page in pages.collect():
         payload = (page["html"] or "").encode()
         row = got[page["page_id"], hashlib.sha1(payload).hexdigest()]
