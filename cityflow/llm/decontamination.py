@@ -28,8 +28,10 @@ BROADCAST_SEEDS = 100_000
 
 def _seeds(texts: DataFrame) -> DataFrame:
     """``id, words, at, seed``: a row for each window and mask, from ``id, text``. ``words``
-    holds a hash for each word, A-Z and other letters lower-cased; ``at`` counts from 0."""
-    hashed = texts.select("id", F.transform(word_array(F.lower("text")), lambda w: F.xxhash64(w)).alias("words"))
+    holds a hash for each word, lower-cased; ``at`` counts from 0. Whatever is no letter or
+    digit only separates words, so other punctuation or markup hides nothing."""
+    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+", " ")
+    hashed = texts.select("id", F.transform(word_array(plain), lambda w: F.xxhash64(w)).alias("words"))
     windows = hashed.where(F.size("words") >= SPAN).select(
         "*", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("at"))
     masked = [F.xxhash64(F.lit(m), *[F.get("words", F.col("at") + i) for i, on in enumerate(mask) if on == "1"])

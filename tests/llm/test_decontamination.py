@@ -43,3 +43,10 @@ def test_no_rows(spark):
     items = spark.createDataFrame([(1, "a " * 30)], "item_id long, text string")
     assert contaminated(docs, items.limit(0)).collect() == []
     assert contaminated(docs.limit(0), items).collect() == []
+
+
+def test_punctuation_hides_nothing(spark):
+    words = [f"w{i}" for i in range(20)]
+    docs = spark.createDataFrame([(1, "**" + "** -- ".join(words)), (2, "_".join(words[:9])), (3, "?! " * 30)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, ", ".join(words) + "."), (8, ". " * 30)], "item_id long, text string")
+    assert [(r["id"], r["items"]) for r in contaminated(docs, items).collect()] == [(1, [7])]
