@@ -27,18 +27,24 @@ def _pair_rows(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(score, overall)))
 
 
-def score_averages(scores: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def score_averages(scores: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, before: DataFrame | None = None) -> DataFrame:
     """Two rows per input score, in the columns ``seq, user_id, subject, value, is_overall``.
 
     Ordered by ``seq`` within each user. The running sums are split into blocks of
     sequence numbers, so a user holding a large share of all scores is spread over many
-    tasks (see :mod:`cityflow.operators.running`).
+    tasks (see :mod:`cityflow.operators.running`). ``before`` may hold earlier scores of the
+    users: ``n_scores`` with a value and their ``total``, one row per ``user_id``.
     """
     value = F.col("value").cast("double")
     totals = running_totals(
         scores.select("seq", "user_id", "subject", "value"), ["user_id"], ["seq"],
         {"_sum": value, "_n": F.when(value.isNotNull(), F.lit(1)).cast("long")},
         counts=["_n"], block_rows=block_rows)
+    if before is not None:
+        earlier = before.select("user_id", "n_scores", "total")
+        totals = totals.join(earlier, "user_id", "left").withColumns({
+            "_n": F.col("_n") + F.coalesce("n_scores", F.lit(0)),
+            "_sum": F.coalesce("_sum", F.lit(0.0)) + F.coalesce("total", F.lit(0.0))})
     with_mean = totals.withColumn(
         "mean", F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")))
     return _pair_rows(with_mean)

@@ -1,34 +1,24 @@
-"""Streaming score averages: per-user count and sum kept in checkpointed state.
+"""Streaming score averages: per-user count and sum kept next to the checkpoint.
 
 Each arriving score is emitted, followed by its user's running mean over all scores of
-that user delivered so far. The state of a user is ``(count, sum, nan_seen)`` and never
-expires. Within a micro-batch the scores of a user are taken in ``seq`` order, across
-micro-batches in arrival order.
-
-Python runs once per user and micro-batch on Arrow batches; the running sums are
-vectorised with NumPy. Arrow turns NaN into null on the way back to the JVM, so values
-travel as a number plus a kind code (0 number, 1 null, 2 NaN) and are rebuilt in Spark.
+that user delivered so far. A micro-batch gets its running totals as a batch job does, in
+``seq`` order and with large users cut into blocks; the totals of each user from earlier
+micro-batches are added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cityflow.operators.scores import OVERALL
+from cityflow.operators.scores import score_averages
 from cityflow.schemas import SCORE
 from cityflow.streaming import with_trigger
+from cityflow.streaming.totals import store_totals, totals_before
 
-NUMBER, NULL, NAN = 0, 1, 2
-
-_STATE_SCHEMA = "count long, total double, nan_seen boolean"
-_OUT_SCHEMA = "seq long, user_id string, subject string, value double, kind int, is_overall boolean"
+#: Per user: all scores, those with a value, and the sum of the values.
+_TOTALS = "user_id string, n_rows long, n_scores long, total double"
 
 
 def read_scores(spark: SparkSession, source_dir: str,
@@ -39,69 +29,21 @@ def read_scores(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def _update_user(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    count, total, nan_seen = state.get if state.exists else (0, 0.0, False)
-    frames = list(chunks)
-    batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    seq = batch["seq"].to_numpy()
-    kind = batch["kind"].to_numpy()
-    values = batch["value"].to_numpy(dtype="float64")
-    subjects = batch["subject"].to_numpy(dtype=object)
-    if len(seq) > 1 and (np.diff(seq) < 0).any():
-        order = np.argsort(seq, kind="stable")
-        seq, kind, values, subjects = seq[order], kind[order], values[order], subjects[order]
-
-    counts = count + np.cumsum(kind != NULL)
-    # Running sum in arrival order, continuing from the stored sum one value at a time
-    # (cumsum adds left to right); NaN is tracked apart.
-    sums = np.cumsum(np.concatenate(([total], np.where(kind == NUMBER, values, 0.0))))[1:]
-    nans = nan_seen | (np.cumsum(kind == NAN) > 0)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        means = sums / counts
-    mean_kind = np.where(counts == 0, NULL, np.where(nans, NAN, NUMBER))
-    state.update((int(counts[-1]), float(sums[-1]), bool(nans[-1])))
-
-    # Interleave: each score, then its overall row.
-    n = len(seq)
-    out_value = np.empty(2 * n)
-    out_value[0::2] = np.where(kind == NUMBER, values, 0.0)
-    out_value[1::2] = np.where(mean_kind == NUMBER, means, 0.0)
-    out_kind = np.empty(2 * n, dtype="int32")
-    out_kind[0::2] = kind
-    out_kind[1::2] = mean_kind
-    out_subject = np.empty(2 * n, dtype=object)
-    out_subject[0::2] = subjects
-    out_subject[1::2] = OVERALL
-    overall = np.zeros(2 * n, dtype=bool)
-    overall[1::2] = True
-    yield pd.DataFrame({
-        "seq": np.repeat(seq, 2),
-        "user_id": np.full(2 * n, key[0], dtype=object),
-        "subject": out_subject,
-        "value": out_value,
-        "kind": out_kind,
-        "is_overall": overall,
-    })
-
-
-def score_averages_stream(scores: DataFrame) -> DataFrame:
-    """Streaming form of :func:`cityflow.operators.scores.score_averages` (append mode)."""
-    value = F.col("value").cast("double")
-    prepared = scores.select(
-        "seq", "user_id", "subject",
-        F.when(value.isNull() | F.isnan(value), F.lit(0.0)).otherwise(value).alias("value"),
-        F.when(value.isNull(), NULL).when(F.isnan(value), NAN).otherwise(NUMBER).alias("kind"),
-    )
-    rows = prepared.groupBy("user_id").applyInPandasWithState(
-        _update_user, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    value_out = (F.when(F.col("kind") == NULL, F.lit(None).cast("double"))
-                 .when(F.col("kind") == NAN, F.lit(float("nan")))
-                 .otherwise(F.col("value")))
-    return rows.select("seq", "user_id", "subject", value_out.alias("value"), "is_overall")
-
-
 def start_score_averages(scores: DataFrame, out_dir: str, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
-    writer = (score_averages_stream(scores).writeStream.format("parquet").outputMode("append")
-              .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
+    """Write the rows of :func:`cityflow.operators.scores.score_averages` to ``out_dir``, one
+    folder per micro-batch (replaced if the batch is repeated after a stop)."""
+    folder = f"{checkpoint_dir}/totals"
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        before = totals_before(batch.sparkSession, folder, _TOTALS, batch_id)
+        score_averages(batch, before=before).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        value = F.col("value").cast("double")
+        new = batch.groupBy("user_id").agg(F.count("*").alias("n_rows"), F.count(value).alias("n_scores"),
+                                           F.coalesce(F.sum(value), F.lit(0.0)).alias("total"))
+        # Users without new scores stay as they are stored.
+        both = before.join(new.select("user_id"), "user_id", "left_semi").unionByName(new)
+        store_totals(both.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in new.columns[1:]]), folder, _TOTALS, batch_id)
+
+    writer = scores.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, available_now).start()

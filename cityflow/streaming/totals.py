@@ -1,0 +1,53 @@
+"""Totals per key that grow with every micro-batch, kept as Parquet next to a checkpoint.
+
+Each micro-batch writes one folder and changes no other. Folder ``n`` is written by the
+``n``-th micro-batch and also takes in the folders just before it, as many batches as the
+largest power of two that divides ``n``. The totals after any batch so lie in a handful of
+folders (after 1,000 batches, in at most 10), and a batch rewrites little of what is stored.
+A batch that is repeated after a stop finds the totals from before it as they were.
+
+Tables have the key first, then its totals; the first total grows with every change.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _folders(batches: int) -> list[int]:
+    """The folders that hold the first ``batches`` micro-batches: for 7 these are 7, 6 and 4."""
+    found = []
+    while batches:
+        found.append(batches)
+        batches &= batches - 1
+    return found
+
+
+def _read(spark: SparkSession, folder: str, schema: str, numbers: list[int]) -> DataFrame:
+    if not numbers:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{folder}/batches={n}" for n in numbers])
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    key, *totals = rows.columns
+    return rows.groupBy(key).agg(F.max(F.struct(*totals)).alias("latest")).select(key, "latest.*")
+
+
+def totals_before(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
+    """One row per key seen before the micro-batch ``batch_id`` (the first one is 0)."""
+    return _latest(_read(spark, folder, schema, _folders(batch_id)))
+
+
+def store_totals(changed: DataFrame, folder: str, schema: str, batch_id: int) -> None:
+    """Store the new totals of the keys that the micro-batch ``batch_id`` changed."""
+    taken_in = [n for n in _folders(batch_id) if n > batch_id & (batch_id + 1)]
+    rows = changed.union(_read(changed.sparkSession, folder, schema, taken_in)) if taken_in else changed
+    _latest(rows).write.mode("overwrite").parquet(f"{folder}/batches={batch_id + 1}")
+
+
+def current_totals(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """One row per key seen so far."""
+    last = spark.read.parquet(folder).agg(F.max("batches")).first()[0] or 0
+    return _latest(_read(spark, folder, schema, _folders(last)))

@@ -1,10 +1,8 @@
 """Streaming word counts over arriving text.
 
-* Live counts: one output row ``(word, count so far)`` per token. The per-word total is
-  keyed state that never expires. The stateful function sees each word once per chunk of
-  a micro-batch and returns only ``(word, first, n)``; the ``n`` output rows are then
-  generated in the JVM with ``sequence``, so Python never handles one row per token on
-  the way out.
+* Live counts: one output row ``(word, count so far)`` per token. A micro-batch is counted
+  by word first; with the totals stored before it, each word's numbers are then written out
+  from its old total to its new one. A very frequent word costs one row per task until then.
 * Live totals: the current total per word, upserted each micro-batch for the words whose
   totals changed.
 * Socket job: live counts over lines sent to a TCP socket (``python -m
@@ -15,21 +13,21 @@ from __future__ import annotations
 
 import argparse
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.window import Window
 
 from cityflow.functions.text import tokens as token_array
+from cityflow.operators.words import word_counts
 from cityflow.session import build_session, shared_dir
 from cityflow.streaming import with_trigger
+from cityflow.streaming.totals import current_totals, store_totals, totals_before
 
-_STATE_SCHEMA = "total long"
-_RUN_SCHEMA = "word string, first long, n long"
+_TOTALS = "word string, count long"
+#: Output rows of a word that one step writes; a frequent word is spread over many tasks.
+PART_ROWS = 1 << 16
 
 
 def read_text(spark: SparkSession, source_dir: str,
@@ -50,56 +48,61 @@ def stream_tokens(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return lines.select(F.explode(token_array(F.col(text_col))).alias("word"))
 
 
-def _advance_word(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total = state.get[0] if state.exists else 0
-    word = key[0]
-    for chunk in chunks:
-        n = len(chunk)
-        if n:
-            yield pd.DataFrame({"word": [word], "first": [total + 1], "n": [n]})
-            total += n
-    state.update((total,))
+def _numbered(changed: DataFrame) -> DataFrame:
+    """From ``word, before, count``: a row for each count after ``before``."""
+    starts = F.sequence(F.col("before") + 1, F.col("count"), F.lit(PART_ROWS).cast("long"))
+    parts = changed.select("word", F.col("count").alias("last"), F.explode(starts).alias("first"))
+    tasks = int(changed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = F.sequence("first", F.least(F.col("first") + PART_ROWS - 1, "last"))
+    return parts.repartition(tasks, "word", "first").select("word", F.explode(counts).alias("count"))
 
 
-def live_word_counts(lines: DataFrame, text_col: str = "value") -> DataFrame:
-    """One ``(word, count)`` row per token: the occurrences of the word so far."""
-    runs = stream_tokens(lines, text_col).groupBy("word").applyInPandasWithState(
-        _advance_word, _RUN_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    counts = F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)
-    return runs.select("word", F.explode(counts).alias("count"))
+def count_live(lines: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str,
+               available_now: bool = True) -> StreamingQuery:
+    """Hand ``write`` one ``(word, count)`` row per token of each micro-batch, with its number:
+    the occurrences of the word so far. The totals are kept under ``checkpoint_dir``."""
+    folder = f"{checkpoint_dir}/totals"
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        before = totals_before(batch.sparkSession, folder, _TOTALS, batch_id).toDF("word", "before")
+        changed = word_counts(stream_tokens(batch)).join(before, "word", "left").fillna(0, ["before"]).select(
+            "word", "before", (F.col("before") + F.col("count")).alias("count")).persist()
+        store_totals(changed.select("word", "count"), folder, _TOTALS, batch_id)
+        write(_numbered(changed), batch_id)
+        changed.unpersist()
+
+    writer = lines.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint_dir)
+    return with_trigger(writer, available_now).start()
 
 
 def start_live_word_count(lines: DataFrame, out_dir: str, checkpoint_dir: str,
                           available_now: bool = True) -> StreamingQuery:
-    writer = (live_word_counts(lines).writeStream.format("parquet").outputMode("append")
-              .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
-    return with_trigger(writer, available_now).start()
+    """Write the live counts to ``out_dir``, one folder per micro-batch (replaced if the
+    batch is repeated after a stop)."""
+    def write(counts: DataFrame, batch_id: int) -> None:
+        counts.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    return count_live(lines, write, checkpoint_dir, available_now)
 
 
 def start_live_word_totals(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Maintain the total per word in ``table_dir``.
+    """Maintain the total per word in ``table_dir``, to be read with :func:`read_word_totals`.
 
-    Update mode hands each micro-batch only the words whose totals changed. They are
-    written as one folder per batch id (replaced if a batch is replayed after a stop), an
-    upsert log that :func:`read_word_totals` merges: the row of the latest batch wins.
+    Update mode hands each micro-batch only the words whose totals changed; older totals
+    are merged as the table grows (see :mod:`cityflow.streaming.totals`).
     """
-    totals = stream_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        store_totals(batch, table_dir, _TOTALS, batch_id)
 
-    writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (word_counts(stream_tokens(lines)).writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))
     return with_trigger(writer, available_now).start()
 
 
 def read_word_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current total per word: for each word the row of the latest batch that changed it."""
-    log = spark.read.parquet(table_dir)
-    latest = Window.partitionBy("word").orderBy(F.col("batch_id").desc())
-    return (log.withColumn("_rank", F.row_number().over(latest))
-            .where(F.col("_rank") == 1).select("word", "count"))
+    """The current total of every word."""
+    return current_totals(spark, table_dir, _TOTALS)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -111,9 +114,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("socket-word-count")
     checkpoint = args.checkpoint or f"{shared_dir(spark)}/socket-word-count-{uuid.uuid4().hex}"
-    query = (live_word_counts(read_socket(spark, args.host, args.port))
-             .writeStream.format("console").outputMode("append")
-             .option("checkpointLocation", checkpoint).start())
+    query = count_live(read_socket(spark, args.host, args.port), lambda counts, _: counts.show(truncate=False),
+                       checkpoint, available_now=False)
     query.awaitTermination()
 
 

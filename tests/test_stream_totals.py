@@ -1,0 +1,21 @@
+"""Totals stored batch by batch against plain sums."""
+
+import random
+
+from cityflow.streaming.totals import current_totals, store_totals, totals_before
+
+SCHEMA = "word string, count long"
+
+
+def test_totals_after_every_batch(spark, scratch):
+    rng, totals = random.Random(1), {}
+    as_dict = lambda df: {r["word"]: r["count"] for r in df.collect()}
+    for batch_id in range(9):
+        assert as_dict(totals_before(spark, scratch, SCHEMA, batch_id)) == totals
+        changed = {w: totals.get(w, 0) + rng.randint(1, 5) for w in rng.sample("abcdefgh", 3 if batch_id != 4 else 0)}
+        store = lambda rows: store_totals(spark.createDataFrame(list(rows.items()), SCHEMA), scratch, SCHEMA, batch_id)
+        if batch_id == 6:  # a stop left other rows behind; the batch is repeated
+            store({"a": 1000})
+        store(changed)
+        totals |= changed
+    assert as_dict(current_totals(spark, scratch, SCHEMA)) == totals

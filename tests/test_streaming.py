@@ -102,7 +102,7 @@ def test_late_filter_lags_one_batch(spark, scratch):
 def test_score_stream_restart_equals_batch(spark, scratch):
     feed = Feed(spark, scratch)
     rows = [(i, ["guest", "ann", " guest"][i % 3], f"s{i % 4}",
-             None if i % 17 == 0 else (float("nan") if i == 50 else (i % 100) / 10), T0)
+             None if i % 17 == 0 else {50: float("nan"), 70: float("inf"), 97: float("-inf")}.get(i, (i % 100) / 10), T0)
             for i in range(1, 121)]
     chunks = [rows[i:i + 30] for i in range(0, 120, 30)]
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
