@@ -60,6 +60,18 @@ def final_means(scores: DataFrame) -> DataFrame:
         F.when(F.col("n_scores") > 0, F.col("_sum") / F.col("n_scores")).alias("mean"))
 
 
+def score_summary(scores: DataFrame) -> DataFrame:
+    """Number of scores and their mean per user and subject, per user (``subject`` null), per
+    subject (``user_id`` null) and for everyone (both null). Null scores don't count.
+
+    The wider means are built from the sums per user and subject, not from the scores again.
+    """
+    value = F.col("value").cast("double")
+    cells = scores.groupBy("user_id", "subject").agg(F.count(value).alias("n"), F.sum(value).alias("total"))
+    totals = cells.cube("user_id", "subject").agg(F.sum("n").alias("n_scores"), F.sum("total").alias("total"))
+    return totals.select("user_id", "subject", "n_scores", F.when(F.col("n_scores") > 0, F.col("total") / F.col("n_scores")).alias("mean"))
+
+
 def score_lines(averages: DataFrame) -> DataFrame:
     """Render ``Score(user, subject: value)`` with the value as a 32-bit float the way the
     JVM prints it (``6.3333335``, ``5.0E-4``, ``NaN``) and ``null`` for a null value."""

@@ -11,7 +11,7 @@ watermark passes its end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityflow.functions.geo import CITY_GRID, Grid
@@ -19,6 +19,7 @@ from cityflow.functions.render import java_float_text, tuple_line
 
 WINDOW_SIZE = "15 minutes"
 WINDOW_SLIDE = "5 minutes"
+WINDOW_MS = 15 * 60 * 1000
 POPULARITY_THRESHOLD = 30
 
 
@@ -56,6 +57,23 @@ def popular_places(counts: DataFrame, threshold: int = POPULARITY_THRESHOLD,
     )
 
 
+def popular_periods(places: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Join the windows of a place and direction that overlap or touch into periods, each
+    with its number of windows and its earliest largest count.
+
+    Only popular windows get here, so a place has a few rows for each hour at most.
+    """
+    place = ["lon", "lat", "is_start"]
+    in_order = Window.partitionBy(*place).orderBy("window_end_ms")
+    apart = F.coalesce(F.col("window_end_ms") - F.lag("window_end_ms").over(in_order) > size_ms, F.lit(True))
+    numbered = places.withColumn("apart", apart).withColumn("period", F.count_if("apart").over(in_order))
+    periods = numbered.groupBy(*place, "period").agg(
+        (F.min("window_end_ms") - size_ms).alias("period_start_ms"), F.max("window_end_ms").alias("period_end_ms"),
+        F.count("*").alias("windows"), F.max(F.struct("count", (-F.col("window_end_ms")).alias("earlier"))).alias("peak"))
+    return periods.select(*place, "period_start_ms", "period_end_ms", "windows", F.col("peak.count").alias("peak_count"),
+                          (-F.col("peak.earlier")).alias("peak_end_ms"))
+
+
 def popular_place_lines(places: DataFrame) -> DataFrame:
     """Render each popular place as ``(lon,lat,window_end_ms,is_start,count)``, the
     coordinates as the shortest text that reads back as the same float."""

@@ -68,6 +68,11 @@ def popular_place_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.popular_place_lines(popular_places(spark, data_dir))
 
 
+def popular_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous periods in which a place is popular, with the peak of each."""
+    return windows.popular_periods(popular_places(spark, data_dir))
+
+
 def late_ride_events(spark: SparkSession, data_dir: str, delay_seconds: int = 60,
                      block_rows: int = 1 << 20) -> DataFrame:
     """Ride events stored more than 60 s behind the largest event time stored before them:
@@ -106,14 +111,14 @@ def write_popular_place_lines(spark: SparkSession, data_dir: str, out_dir: str)
 
 
 # The same results in SQL over a table named ride_events.
-_CLEANSED = """
+CLEANSED_SQL = """
   SELECT * FROM ride_events
   WHERE CAST(start_lon AS DOUBLE) BETWEEN -74.25 AND -73.625
     AND CAST(start_lat AS DOUBLE) BETWEEN 40.5 AND 41.0
     AND CAST(end_lon AS DOUBLE) BETWEEN -74.25 AND -73.625
     AND CAST(end_lat AS DOUBLE) BETWEEN 40.5 AND 41.0"""
 
-_CELL = """CAST(least(floor((CAST({lon} AS DOUBLE) + 74.25) * 1024), 639)
+CELL_SQL = """CAST(least(floor((CAST({lon} AS DOUBLE) + 74.25) * 1024), 639)
        + 640 * least(floor((41 - CAST({lat} AS DOUBLE)) * 1024), 511) AS INTEGER)"""
 
 _INSIDE = """(coalesce(CAST({lon} AS DOUBLE) BETWEEN -74.25 AND -73.625, false)
@@ -121,12 +126,12 @@ _INSIDE = """(coalesce(CAST({lon} AS DOUBLE) BETWEEN -74.25 AND -73.625, false)
 
 _TERMINALS = f"""
   SELECT ride_id, is_start,
-    {_CELL.format(lon="CASE WHEN is_start THEN start_lon ELSE end_lon END",
+    {CELL_SQL.format(lon="CASE WHEN is_start THEN start_lon ELSE end_lon END",
                   lat="CASE WHEN is_start THEN start_lat ELSE end_lat END")} AS cell_id,
     CASE WHEN is_start THEN start_time ELSE end_time END AS event_time
-  FROM ({_CLEANSED}) c"""
+  FROM ({CLEANSED_SQL}) c"""
 
-RIDE_CLEANSING_SQL = _CLEANSED
+RIDE_CLEANSING_SQL = CLEANSED_SQL
 
 REGION_FLAGS_SQL = f"""
 SELECT ride_id, is_start,
@@ -137,9 +142,9 @@ FROM ride_events"""
 RIDE_CELLS_SQL = f"""
 SELECT ride_id, is_start,
   CASE WHEN {_INSIDE.format(lon="start_lon", lat="start_lat")}
-       THEN {_CELL.format(lon="start_lon", lat="start_lat")} END AS start_cell,
+       THEN {CELL_SQL.format(lon="start_lon", lat="start_lat")} END AS start_cell,
   CASE WHEN {_INSIDE.format(lon="end_lon", lat="end_lat")}
-       THEN {_CELL.format(lon="end_lon", lat="end_lat")} END AS end_cell
+       THEN {CELL_SQL.format(lon="end_lon", lat="end_lat")} END AS end_cell
 FROM ride_events"""
 
 RIDE_TERMINALS_SQL = _TERMINALS
@@ -175,6 +180,18 @@ FROM ({counts}) w WHERE count > 30"""
 
 POPULAR_PLACES_SQL = _POPULAR_FROM.format(counts=SLIDING_COUNTS_SQL)
 
+POPULAR_PERIODS_SQL = f"""
+WITH marked AS (
+  SELECT *, coalesce(window_end_ms - lag(window_end_ms) OVER w > 900000, true) AS apart
+  FROM ({POPULAR_PLACES_SQL}) p WINDOW w AS (PARTITION BY lon, lat, is_start ORDER BY window_end_ms)
+), numbered AS (
+  SELECT *, count(*) FILTER (apart) OVER (PARTITION BY lon, lat, is_start ORDER BY window_end_ms) AS period FROM marked
+)
+SELECT lon, lat, is_start, min(window_end_ms) - 900000 AS period_start_ms, max(window_end_ms) AS period_end_ms,
+       count(*) AS windows, max(count) AS peak_count,
+       first(window_end_ms ORDER BY count DESC, window_end_ms) AS peak_end_ms
+FROM numbered GROUP BY lon, lat, is_start, period"""
+
 BUSIEST_CELLS_SQL = f"""
 SELECT hour, is_start, rank, cell_id, count FROM (
   SELECT hour, is_start, cell_id, count,

@@ -23,6 +23,11 @@ def user_final_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.final_means(tables.scores(spark, data_dir))
 
 
+def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean scores per user and subject, with overall means."""
+    return ops.score_summary(tables.scores(spark, data_dir))
+
+
 def write_score_averages(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     score_averages(spark, data_dir).write.mode("overwrite").parquet(out_dir)
 
@@ -48,3 +53,8 @@ USER_FINAL_MEANS_SQL = """
 SELECT user_id, count(value) AS n_scores,
        CASE WHEN count(value) > 0 THEN sum(CAST(value AS DOUBLE)) / count(value) END AS mean
 FROM scores GROUP BY user_id"""
+
+SCORE_SUMMARY_SQL = """
+SELECT user_id, subject, count(value) AS n_scores,
+       CASE WHEN count(value) > 0 THEN sum(CAST(value AS DOUBLE)) / count(value) END AS mean
+FROM scores GROUP BY CUBE (user_id, subject)"""
