@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from cityflow.plans import feed, rides, scores, topic, words
+from cityflow.plans import feed, rides, scores, topic, trips, words
 from cityflow.session import build_session
 
 JOBS = {
@@ -35,12 +35,18 @@ JOBS = {
     "popular_place_lines": rides.popular_place_lines,
     "popular_places_from_topic": topic.popular_places_from_topic,
     "popular_places_exactly_once": topic.popular_places_exactly_once,
+    "ride_files_to_popular_places": topic.ride_files_to_popular_places,
+    "popular_periods": rides.popular_periods,
+    "corrected_end_events": trips.corrected_end_events,
+    "ride_routes": trips.ride_routes,
+    "taxi_activity": trips.taxi_activity,
     "busiest_cells": rides.busiest_cells,
     "ride_durations": rides.ride_durations,
     "late_ride_events": rides.late_ride_events,
     "score_averages": scores.score_averages,
     "score_lines": scores.score_lines,
     "user_final_means": scores.user_final_means,
+    "score_summary": scores.score_summary,
     "tokens": words.tokens,
     "batch_word_count": words.batch_word_count,
     "word_count_lines": words.word_count_lines,

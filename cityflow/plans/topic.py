@@ -10,8 +10,10 @@ from cityflow.operators import rides as ride_ops
 from cityflow.operators import topic as ops
 from cityflow.operators import windows
 from cityflow.operators.routing import rows_where
+from cityflow.plans.feed import ride_file_scan
 from cityflow.plans.rides import ride_cleansing
 from cityflow.schemas import RIDE_COLUMNS
+from cityflow.session import saved
 from cityflow.sources import ride_payload, tables
 
 
@@ -54,11 +56,23 @@ def late_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_records(ride_payload_decode(spark, data_dir))
 
 
+def places_of_records(records: DataFrame) -> DataFrame:
+    """Popular places among the valid records of a topic, each counted every time it was sent."""
+    decoded = ride_payload.decode_rides(records, ())
+    return windows.popular_places(windows.window_counts(ride_ops.own_point_terminals(decoded)))
+
+
 def popular_places_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popular places from the topic records, retries counted each time."""
-    decoded = ride_payload_decode(spark, data_dir)
-    counts = windows.window_counts(ride_ops.own_point_terminals(decoded))
-    return windows.popular_places(counts)
+    return places_of_records(tables.ride_messages(spark, data_dir))
+
+
+def ride_files_to_popular_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both topic jobs in a row, from raw ride lines to popular places. The records are
+    written to the shared folder and read again, as they would be from a topic; with a
+    broker, run :func:`cityflow.streaming.topic_jobs.ride_files_to_popular_places`."""
+    kept = ride_ops.cleanse(ride_file_scan(spark, data_dir))
+    return places_of_records(saved(ride_payload.encode_rides(kept)))
 
 
 def popular_places_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +83,7 @@ def popular_places_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # The same results in SQL over a table named ride_messages.
-_DECODED = r"""
+DECODED_SQL = r"""
 WITH m AS (
   SELECT partition, "offset", "timestamp", value, TRY(decode(value)) AS txt FROM ride_messages
 ), j AS (
@@ -117,18 +131,18 @@ WITH m AS (
   FROM d WHERE valid
 )"""
 
-RIDE_PAYLOAD_DECODE_SQL = _DECODED + "\nSELECT * FROM decoded"
+RIDE_PAYLOAD_DECODE_SQL = DECODED_SQL + "\nSELECT * FROM decoded"
 
-RIDE_PAYLOAD_REJECTS_SQL = _DECODED + """
+RIDE_PAYLOAD_REJECTS_SQL = DECODED_SQL + """
 SELECT partition, "offset", "timestamp", value FROM d WHERE NOT valid"""
 
-RIDE_MESSAGE_DEDUPE_SQL = _DECODED + """
+RIDE_MESSAGE_DEDUPE_SQL = DECODED_SQL + """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY ride_id, is_start
                                ORDER BY "timestamp", partition, "offset") AS rn
   FROM decoded) r WHERE rn = 1"""
 
-LATE_RIDE_MESSAGES_SQL = _DECODED + """
+LATE_RIDE_MESSAGES_SQL = DECODED_SQL + """
 SELECT partition, "offset", ride_id, is_start, event_time, max_before,
        (epoch_us(max_before) - epoch_us(event_time)) // 1000 AS delay_ms
 FROM (
@@ -161,9 +175,9 @@ SELECT CAST(-74.25 + (cell_id % 640 + 0.5) / 1024 AS FLOAT) AS lon,
        window_end_ms, is_start, count
 FROM counts WHERE count > 30"""
 
-POPULAR_PLACES_FROM_TOPIC_SQL = _DECODED + _TOPIC_POPULAR.format(source="decoded")
+POPULAR_PLACES_FROM_TOPIC_SQL = DECODED_SQL + _TOPIC_POPULAR.format(source="decoded")
 
-POPULAR_PLACES_EXACTLY_ONCE_SQL = _DECODED + """
+POPULAR_PLACES_EXACTLY_ONCE_SQL = DECODED_SQL + """
 , deduped AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ride_id, is_start

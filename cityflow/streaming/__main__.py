@@ -15,6 +15,8 @@ def main(argv: list[str] | None = None) -> None:
     for name, places, about in (
             ("publish", ["source", "servers"], "cleanse arriving ride files and send them to the topic"),
             ("places-from-topic", ["servers", "out"], "popular places of the rides on the topic"),
+            ("files-to-places", ["source", "servers", "out", "rejects"], "publish ride CSV files, then report popular places from the topic"),
+            ("long-rides", ["servers", "out"], "alerts for rides on the topic that have not ended in two hours"),
             ("places", ["source", "out"], "popular places of arriving ride files"),
             ("score-averages", ["source", "out"], "running means of arriving scores")):
         job = jobs.add_parser(name, help=about)
@@ -32,6 +34,11 @@ def main(argv: list[str] | None = None) -> None:
         query = topic_jobs.start_publish(spark, args.source, args.servers, args.checkpoint, args.topic, args.every)
     elif args.job == "places-from-topic":
         query = topic_jobs.start_popular_places(spark, args.servers, args.out, args.checkpoint, args.topic, args.every)
+    elif args.job == "files-to-places":
+        topic_jobs.ride_files_to_popular_places(spark, args.source, args.servers, args.out, args.rejects, args.checkpoint, args.topic, args.every)
+        return
+    elif args.job == "long-rides":
+        query = topic_jobs.start_long_ride_alerts(spark, args.servers, args.out, args.checkpoint, args.topic, args.every)
     elif args.job == "places":
         found = rides.popular_places_stream(rides.read_ride_events(spark, args.source))
         query = rides.start_append(found, args.out, args.checkpoint, args.every is None, args.every)

@@ -1,0 +1,75 @@
+"""Alerts for rides on the topic that have not ended two hours after their start.
+
+The time of the topic is the largest timestamp of its records so far. An alert falls due
+when that time passes the ride's limit and no end event had arrived by then. Every
+micro-batch is reduced to one row per ride and merged with what is known of the rides from
+before it; rides it closes or whose alerts fall due are stored next to the checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cityflow.operators.topic import ARRIVAL_ORDER
+from cityflow.plans.topic import DECODED_SQL
+from cityflow.sources.ride_payload import decode_rides
+from cityflow.streaming import with_trigger
+from cityflow.streaming.totals import store_totals, totals_before
+
+MAX_RIDE_SECONDS = 2 * 3600
+
+_START = ("timestamp", "partition", "offset", "taxi_id", "driver_id", "start_time")
+#: Per ride: records and decisions so far, its earliest start event, the arrival of its
+#: earliest end event, and whether its limit has passed. A ride stays after that, so that a
+#: start event sent again raises no second alert.
+_RIDES = ("ride_id long, changes long, start struct<timestamp: timestamp, partition: int, offset: long, taxi_id: long, "
+          "driver_id: long, start_time: timestamp>, ended timestamp, decided boolean")
+
+
+def _per_ride(records: DataFrame) -> DataFrame:
+    rides = decode_rides(records, ARRIVAL_ORDER)
+    return rides.groupBy("ride_id").agg(
+        F.count("*").alias("changes"), F.min(F.when(F.col("is_start"), F.struct(*_START))).alias("start"),
+        F.min(F.when(~F.col("is_start"), F.col("timestamp"))).alias("ended"), F.lit(False).alias("decided"))
+
+
+def start_long_ride_alerts(records: DataFrame, out_dir: str, checkpoint_dir: str, max_seconds: int = MAX_RIDE_SECONDS,
+                           available_now: bool = True, every: str | None = None) -> StreamingQuery:
+    """Write ``ride_id, taxi_id, driver_id, start_time, due_time`` of each overdue ride to
+    ``out_dir`` once, one folder per micro-batch (replaced if the batch is repeated after a
+    stop). Topic records are expected in the order of their timestamps; an end event that
+    arrives after the limit withdraws no alert. Records that don't decode still move the
+    time of the topic."""
+    folder = f"{checkpoint_dir}/rides"
+    due = F.col("start.start_time") + F.make_dt_interval(secs=F.lit(max_seconds))
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        now = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        known = totals_before(batch.sparkSession, folder, _RIDES, batch_id)
+        merged = known.withColumn("new", F.lit(False)).union(_per_ride(batch).withColumn("new", F.lit(True))).groupBy("ride_id").agg(
+            F.sum("changes").alias("changes"), F.min("start").alias("start"), F.min("ended").alias("ended"),
+            F.bool_or("decided").alias("decided"), F.bool_or("new").alias("new"))
+        passed = F.coalesce(~F.col("decided") & (F.unix_micros(due) < F.lit(now).cast("long")), F.lit(False))
+        changed = merged.withColumn("passed", passed).where(F.col("new") | F.col("passed")).persist()
+        changed.where(F.col("passed") & (F.col("ended").isNull() | (F.col("ended") > due))).select(
+            "ride_id", "start.taxi_id", "start.driver_id", "start.start_time", due.alias("due_time")
+        ).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        store_totals(changed.select("ride_id", (F.col("changes") + F.col("passed").cast("long")).alias("changes"), "start", "ended",
+                                    (F.col("decided") | F.col("passed")).alias("decided")), folder, _RIDES, batch_id)
+        changed.unpersist()
+
+    writer = records.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint_dir)
+    return with_trigger(writer, available_now, every).start()
+
+
+# The alerts of a whole topic in SQL over a table named ride_messages.
+LONG_RIDE_ALERTS_SQL = DECODED_SQL + f"""
+, started AS (
+  SELECT ride_id, taxi_id, driver_id, start_time, start_time + INTERVAL {MAX_RIDE_SECONDS} SECOND AS due_time
+  FROM decoded WHERE is_start
+  QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY "timestamp", partition, "offset") = 1)
+SELECT * FROM started s
+WHERE due_time < (SELECT max("timestamp") FROM ride_messages)
+  AND NOT EXISTS (SELECT 1 FROM decoded e WHERE NOT e.is_start AND e.ride_id = s.ride_id AND e."timestamp" <= s.due_time)"""

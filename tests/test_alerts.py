@@ -1,0 +1,63 @@
+"""Alerts for long rides, whatever the micro-batches, against the same result in SQL."""
+
+import json
+from datetime import datetime, timedelta, timezone
+
+import duckdb
+import pytest
+from pyspark.sql import functions as F
+
+from cityflow.schemas import TOPIC_RECORD
+from cityflow.streaming import alerts, rides
+
+EIGHT = datetime(2024, 1, 1, 8, tzinfo=timezone.utc)
+
+
+def _record(offset, minute, ride_id, is_start, started=0, taxi=1):
+    """A made-up topic record that arrives some minutes after eight; broken without a ride."""
+    at = EIGHT + timedelta(minutes=minute)
+    ride = {"ride_id": ride_id, "is_start": is_start, "start_time": (EIGHT + timedelta(minutes=started)).isoformat(),
+            "end_time": None if is_start else at.isoformat(), "start_lon": -74.0, "start_lat": 40.7, "end_lon": -74.0, "end_lat": 40.7,
+            "passenger_cnt": 1, "taxi_id": taxi, "driver_id": None}
+    return None, json.dumps(ride).encode() if ride_id else b"{", "rides", 0, offset, at, 0
+
+
+RECORDS = [
+    _record(0, 0, 1, True), _record(1, 0, 2, True), _record(2, 0, 3, True), _record(3, 0, 4, True),
+    _record(4, 1, 4, True, taxi=2),          # sent again: the first one counts
+    _record(5, 1, 5, False),                 # ended before its start arrives
+    _record(6, 2, 5, True), _record(7, 60, 1, False), _record(8, 90, 6, True, started=90),
+    _record(9, 120, 2, False),               # just in time
+    _record(10, 121, 3, False),              # too late
+    _record(11, 125, 4, True),               # sent again after its alert
+    _record(12, 211, None, True),            # broken, but time goes on
+]
+
+
+@pytest.mark.parametrize("cuts", [[13], [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13], [5, 12, 13]])
+def test_made_up_topic(spark, scratch, cuts):
+    got = []
+    for begin, end in zip([0, *cuts], cuts):
+        # Each file arrives between two runs of the job.
+        spark.createDataFrame(RECORDS[begin:end], TOPIC_RECORD).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        alerts.start_long_ride_alerts(rides.read_topic_files(spark, f"{scratch}/topic"), f"{scratch}/out", f"{scratch}/check").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out").select("ride_id", "taxi_id", F.unix_seconds("due_time").alias("due")).collect()
+    at = int(EIGHT.timestamp())
+    assert sorted(map(tuple, got)) == [(3, 1, at + 7200), (4, 1, at + 7200), (6, 1, at + 12600)]
+
+
+def test_whole_topic_matches_sql(spark, scratch, data_root):
+    table = f"{data_root}/sf0.01/ride_messages.parquet"
+    records = spark.read.schema(TOPIC_RECORD).parquet(table)
+    middle = records.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    for part in (F.unix_micros("timestamp") <= middle, F.unix_micros("timestamp") > middle):
+        records.where(part).write.mode("append").parquet(f"{scratch}/topic")
+        alerts.start_long_ride_alerts(rides.read_topic_files(spark, f"{scratch}/topic"), f"{scratch}/out", f"{scratch}/check").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out").select("ride_id", "taxi_id", "driver_id", F.unix_micros("start_time").alias("s"), F.unix_micros("due_time").alias("d"))
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW ride_messages AS SELECT * FROM read_parquet('{table}')")
+    want = con.execute(f"SELECT ride_id, taxi_id, driver_id, epoch_us(start_time), epoch_us(due_time) FROM ({alerts.LONG_RIDE_ALERTS_SQL})").fetchall()
+    assert len(want) > 10
+    key = lambda r: tuple(-1 if v is None else v for v in r)
+    assert sorted(map(key, got.collect())) == sorted(map(key, want))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cityflow.operators import rides as ride_ops
 from cityflow.operators import windows
-from cityflow.plans import rides, scores, topic, words
+from cityflow.operators.trips import latest_end_events
+from cityflow.plans import feed, rides, scores, topic, trips, words
 from cityflow.sources import ride_payload
 
 
@@ -74,3 +75,22 @@ def test_dedupe_never_raises_a_count(spark, folder):
     every = {(r.lon, r.lat, r.window_end_ms, r.is_start): r["count"]
              for r in topic.popular_places_from_topic(spark, folder).collect()}
     assert all(k in every and n <= every[k] for k, n in once.items())
+
+
+def test_places_of_ride_files_survive_the_topic(spark, folder):
+    kept = ride_ops.cleanse(feed.ride_file_scan(spark, folder))
+    direct = windows.popular_places(windows.window_counts(ride_ops.terminals(kept)))
+    assert Counter(topic.ride_files_to_popular_places(spark, folder).collect()) == Counter(direct.collect())
+
+
+def test_routes_cover_the_kept_end_events(spark, folder):
+    kept = ride_ops.cleanse(trips.corrected_end_events(spark, folder)).count()
+    assert trips.ride_routes(spark, folder).agg(F.sum("rides")).first()[0] == kept
+
+
+def test_a_late_copy_undoes_no_correction(spark, folder):
+    events = spark.read.parquet(f"{folder}/ride_events.parquet")
+    ordered = events.withColumn("arrival", F.monotonically_increasing_id())
+    again = ordered.union(events.withColumn("arrival", F.monotonically_increasing_id() + 2**40))
+    assert Counter(latest_end_events(again).select("ride_id", "end_time").collect()) == Counter(
+        latest_end_events(ordered).select("ride_id", "end_time").collect())

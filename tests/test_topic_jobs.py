@@ -2,6 +2,10 @@
 
 from unittest.mock import MagicMock
 
+import pytest
+
+from cityflow.operators.windows import popular_place_lines
+from cityflow.plans.topic import ride_files_to_popular_places
 from cityflow.sources import topics
 from cityflow.streaming import __main__ as command
 from cityflow.streaming import rides, topic_jobs
@@ -52,6 +56,20 @@ def test_popular_places_from_the_command_line(spark, data_root, monkeypatch, scr
     assert spark.read.parquet(f"{scratch}/out").columns == ["lon", "lat", "window_end_ms", "is_start", "count"]
 
 
+@pytest.mark.parametrize("every", [[], ["--every", "1 second"]])
+def test_ride_files_through_the_topic_to_places(spark, data_root, monkeypatch, scratch, every):
+    lines = spark.read.parquet(f"{data_root}/sf0.01/ride_feed.parquet")
+    lines.repartition(3, "file_name").sortWithinPartitions("file_name", "line_no").select("line").write.text(f"{scratch}/csv")
+    monkeypatch.setattr(topics, "publish", lambda records, servers, topic: records.select("value").write.mode("append").parquet(f"{scratch}/topic"))
+    monkeypatch.setattr(topics, "read_topic", lambda session, servers, topic: session.read.parquet(f"{scratch}/topic"))
+    monkeypatch.setattr(command, "build_session", lambda name: spark)
+    command.main(["files-to-places", f"{scratch}/csv", "host:1", f"{scratch}/out", f"{scratch}/rejects", f"{scratch}/check", *every])
+    want = popular_place_lines(ride_files_to_popular_places(spark, f"{data_root}/sf0.01")).collect()
+    got = spark.read.text(f"{scratch}/out").collect()
+    assert sorted(r[0] for r in got) == sorted(r[0] for r in want)
+    assert spark.read.parquet(f"{scratch}/rejects").count() > 0
+
+
 def test_interval_between_batches():
     writer = MagicMock()
     rides.with_trigger(writer, False, "1 second")
