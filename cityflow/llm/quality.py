@@ -29,9 +29,10 @@ ROUNDS = 3
 MIN_GROUP = 200
 #: Up to this many groups are sent to every task; more are joined by a shuffle.
 BROADCAST_GROUPS = 10_000
-#: Variance that every statistic has at least (on its transformed scale), so that groups
-#: of nearly equal texts don't reject small differences.
-MIN_VARIANCE = 0.1
+#: Variance that every statistic has at least (on its transformed scale; half a unit is a factor
+#: of 1.6), so that one repeated line among clean texts is no outlier, and groups
+#: of nearly equal texts do not reject small differences.
+MIN_VARIANCE = 0.25
 #: Times the middle squared distance of a group at which a text is an outlier. For normal
 #: statistics, one text in a million lies beyond 8.5 times the middle; counts of rare
 #: things have longer tails, and clean prose should stay.
