@@ -17,30 +17,37 @@ def _col(c) -> Column:
 
 
 def _shortest_scientific(f: Column) -> Column:
-    """Shortest round-tripping ``d.dddE<n>`` text of a finite float, for |f| >= 10^7.
+    """Shortest round-tripping ``d.dddE<n>`` text of a finite float other than zero.
 
     Spark's own float-to-string cast follows the JVM, and older JVMs can print one or
-    two digits more than needed in this range. Here each precision is tried in turn,
-    formatting the exact double value, and the first that reads back as ``f`` wins.
+    two digits more than needed outside the plain range. Here each precision is tried in
+    turn, with the nearest decimal and the next one above it (at powers of two only the
+    latter may fit), and the first that reads back as ``f`` wins.
     """
-    d = f.cast("double")
+    size = F.abs(f)
+    exact = size.cast("double")
+    first = F.floor(F.log10(exact))  # the power of ten of the first digit
     candidates = []
-    for digits in range(1, 9):
-        text = F.format_string(f"%.{digits}e", d)
-        candidates.append(F.when(text.try_cast("float") == f, text))
-    text = F.coalesce(*candidates)
-    mantissa = F.regexp_extract(text, r"^(-?\d\.\d*?)0*e", 1)
-    mantissa = F.regexp_replace(mantissa, r"\.$", ".0")
-    exponent = F.regexp_extract(text, r"e([+-]\d+)$", 1).cast("int").cast("string")
-    return F.concat(mantissa, F.lit("E"), exponent)
+    for more in range(1, 9):
+        nearest = F.bround(exact * F.pow(F.lit(10.0), more - first)).cast("long")
+        for digits in (nearest, nearest + 1):
+            text = F.concat(digits, F.lit("E"), first - more)
+            candidates.append(F.when(text.try_cast("float") == size, text))
+    parts = F.split(F.coalesce(*candidates), "E")
+    digits = F.get(parts, F.lit(0))
+    rest = F.rtrim(F.substring(digits, 2, 9), F.lit("0"))
+    exponent = F.get(parts, F.lit(1)).cast("int") + F.length(digits) - 1
+    return F.concat(F.when(f < 0, "-").otherwise(""), F.left(digits, F.lit(1)), F.lit("."),
+                    F.when(rest == "", "0").otherwise(rest), F.lit("E"), exponent)
 
 
 def java_float_text(value) -> Column:
     """Text of ``value`` cast to a 32-bit float, as the JVM prints floats; null stays null."""
     f = _col(value).cast("float")
     plain = f.cast("string")
-    large = (F.abs(f) >= F.lit(1.0e7)) & ~F.isnan(f) & (F.abs(f) != F.lit(float("inf")))
-    return F.when(large, _shortest_scientific(f)).otherwise(plain)
+    size = F.abs(f).cast("double")
+    scientific = ((size >= 1.0e7) & (size < float("inf"))) | ((size > 0) & (size < 0.001))
+    return F.when(scientific, _shortest_scientific(f)).otherwise(plain)
 
 
 def tuple_line(*fields: Column) -> Column:

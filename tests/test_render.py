@@ -24,7 +24,8 @@ def test_matches_shortest_text(spark):
         rng.integers(0x4B189680, 0x7F000000, 3000, dtype=np.uint32),   # 1e7 and above
         rng.integers(0x30000000, 0x3A800000, 1000, dtype=np.uint32),   # below 1e-3
     ])
-    values = np.concatenate([bits.view(np.float32), -bits[:500].view(np.float32),
+    powers = np.float32(2.0) ** np.arange(-126, 128, dtype=np.float32)
+    values = np.concatenate([powers, bits.view(np.float32), -bits[:500].view(np.float32),
                              np.array([1e7, 9999999.0, 0.001, 5e-4], dtype=np.float32)])
     df = spark.createDataFrame(pd.DataFrame({"v": values.astype(np.float64)})).selectExpr("cast(v as float) as v")
     # NaN is built in SQL: converting pandas through Arrow would turn it into null.
