@@ -1,10 +1,11 @@
 """Find documents that hold passages of a benchmark, also with some words replaced.
 
-Each window of 13 words is hashed under three masks. A mask ignores five of the words, so
-windows still meet where those differ. The hashes of the benchmark are few; a Bloom filter
-lets nearly only their likes pass, and a join finds the exact hits. Around each hit the
-words of document and benchmark are then compared one by one: at least 12 of some 15
-consecutive words (80 %) have to agree.
+At least 12 of some 15 consecutive words (80 %) have to agree. Cut such an overlap into five
+groups of three words: three differing words leave at least two groups whole. So pairs of
+groups that start 3, 6, 9 or 12 words apart are hashed, and every overlap shares a hash. The
+hashes of the benchmark are few; a Bloom filter lets nearly only their likes pass, and a join
+finds the exact hits. Around each hit the words of document and benchmark are then compared
+one by one.
 """
 
 from __future__ import annotations
@@ -15,34 +16,41 @@ from pyspark.sql import functions as F
 from cityflow.llm.bloom import BloomFilter
 from cityflow.llm.words import word_array
 
-#: Word positions that count in a window (1) or are ignored (0).
-MASKS = ("1110010110101", "1101101001011", "1011100101101")
-SPAN = len(MASKS[0])
 OVERLAP_WORDS = 15
 MIN_SHARE = 0.8
-#: Words looked at on both sides of a window to find an overlap that holds it.
-_MARGIN = OVERLAP_WORDS - SPAN
+#: Benchmark texts below this length are too short to allow for replaced words.
+MIN_ITEM_WORDS = 13
+GROUP = 3
+#: How far apart the two groups of a hash start.
+DISTANCES = range(GROUP, OVERLAP_WORDS, GROUP)
+#: Words before the first group of a hash that can belong to the same overlap.
+_BEFORE = OVERLAP_WORDS - 2 * GROUP
 #: Up to this many benchmark hashes are sent to every task; more are joined by a shuffle.
 BROADCAST_SEEDS = 100_000
 
 
 def _seeds(texts: DataFrame) -> DataFrame:
-    """``id, words, at, seed``: a row for each window and mask, from ``id, text``. ``words``
-    holds a hash for each word, lower-cased; ``at`` counts from 0. Whatever is no letter or
-    digit only separates words, so other punctuation or markup hides nothing."""
+    """``id, words, at, seed``: a row for each pair of word groups, from ``id, text``. ``words``
+    holds a hash for each word, lower-cased; ``at`` is where the first group starts, from 0.
+    Whatever is no letter or digit only separates words, so other punctuation or markup
+    hides nothing."""
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+", " ")
-    hashed = texts.select("id", F.transform(word_array(plain), lambda w: F.xxhash64(w)).alias("words"))
-    windows = hashed.where(F.size("words") >= SPAN).select(
-        "*", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("at"))
-    masked = [F.xxhash64(F.lit(m), *[F.get("words", F.col("at") + i) for i, on in enumerate(mask) if on == "1"])
-              for m, mask in enumerate(MASKS)]
-    return windows.select("*", F.explode(F.array(*masked)).alias("seed"))
+    words = texts.select("id", F.transform(word_array(plain), lambda w: F.xxhash64(w)).alias("words"))
+    # One hash for each group keeps the generated code below the size that the JVM compiles. The
+    # outer explode adds no filter on ``groups``, which would compute all words again per group.
+    groups = F.transform("words", lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, GROUP)]))
+    starts = words.withColumn("groups", F.slice(groups, F.lit(1), F.greatest(F.size("words") - GROUP + 1, F.lit(0)))).select(
+        "*", F.posexplode_outer("groups").alias("at", "first"))
+    second = lambda d: F.get("groups", F.col("at") + d)
+    pairs = [F.when(second(d).isNotNull(), F.xxhash64(F.lit(d), "first", second(d))) for d in DISTANCES]
+    return starts.select("id", "words", "at", F.explode(F.array(*pairs)).alias("seed")).where("seed IS NOT NULL")
 
 
 def _around() -> Column:
-    """The words of a window with the margin on both sides; null beyond the text."""
-    return F.array(*[F.when(F.col("at") + i >= 0, F.get("words", F.greatest(F.col("at") + i, F.lit(0))))
-                     for i in range(-_MARGIN, SPAN + _MARGIN)])
+    """The words of all overlaps that can hold a hit; null before the text."""
+    before = F.least("at", F.lit(_BEFORE))
+    return F.concat(F.array_repeat(F.lit(None).cast("long"), _BEFORE - before),
+                    F.slice("words", F.col("at") - before + 1, before + OVERLAP_WORDS))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -55,7 +63,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ones, and null texts, are too short to tell from ordinary prose and match nothing.
     Rows that share an id count as one document.
     """
-    items = _seeds(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("string").alias("text")))
+    items = _seeds(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("string").alias("text"))).where(
+        F.size("words") >= MIN_ITEM_WORDS)
     wanted = items.groupBy("seed", _around().alias("item_words"), F.least(F.size("words"), F.lit(OVERLAP_WORDS)).alias("length")).agg(
         F.min("id").alias("item"))
     count = wanted.count()
@@ -67,7 +76,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         known.may_hold(F.col("seed"))).select("id", "seed", _around().alias("doc_words"))
     same = F.zip_with("doc_words", "item_words", lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int"))
     agreeing = F.array_max(F.array(*[
-        F.aggregate(F.slice("same", begin + 1, OVERLAP_WORDS), F.lit(0), lambda n, s: n + s) for begin in range(_MARGIN + 1)]))
+        F.aggregate(F.slice("same", begin + 1, OVERLAP_WORDS), F.lit(0), lambda n, s: n + s) for begin in range(0, _BEFORE + 1, GROUP)]))
     return (hits.join(wanted, "seed").withColumn("same", same).withColumn("agreeing", agreeing)
             .where(F.col("agreeing") >= MIN_SHARE * F.col("length"))
             .groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items"), F.max("agreeing").alias("words")))

@@ -1,22 +1,36 @@
 """Benchmark overlaps against a loop over all pairs of positions."""
 
 import random
+from itertools import combinations
 
-from cityflow.llm.decontamination import MASKS, contaminated
+from cityflow.llm.decontamination import contaminated
 
 
 def _overlaps(doc, item):
-    """Whether a mask meets and 12 of 15 words around it agree (all invented words)."""
+    """Whether 12 of 15 words in a row agree, or 80 % of an item of 13 or 14 (all invented words)."""
     d, b = (doc or "").lower().split(), (item or "").lower().split()
-    same = lambda i, j: 0 <= i < len(d) and 0 <= j < len(b) and d[i] == b[j]
-    for i in range(len(d) - 12):
-        for j in range(len(b) - 12):
-            if any(all(same(i + k, j + k) for k, on in enumerate(m) if on == "1") for m in MASKS) and any(
-                    sum(same(i + s + k, j + s + k) for k in range(15)) >= 0.8 * min(15, len(b)) for s in (-2, -1, 0)):
-                return True
+    if len(b) < 13:
+        return False
+    for shift in range(-len(b), len(d)):
+        same = [0 <= j + shift < len(d) and d[j + shift] == w for j, w in enumerate(b)]
+        if any(sum(same[j:j + 15]) >= 0.8 * min(15, len(b)) for j in range(max(1, len(b) - 14))):
+            return True
     return False
 
 
+def test_finds_every_choice_of_replaced_words(spark):
+    docs, items = [], []
+    for length, replaced in ((13, 2), (14, 2), (15, 3)):
+        item = [f"v{length}x{i}" for i in range(length)]
+        items.append((length, " ".join(item)))
+        for n in (replaced, replaced + 1):
+            docs += [(length, n == replaced, " ".join(["a", "b"] + ["other" if i in gone else w for i, w in enumerate(item)] + ["c"]))
+                     for gone in combinations(range(length), n)]
+    rows = [(i, text) for i, (_, _, text) in enumerate(docs)]
+    got = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["id"]: r["items"] for r in got.collect()} == {i: [length] for i, (length, found, _) in enumerate(docs) if found}
+
+
 def test_equals_all_pairs(spark):
     rng = random.Random(2)
     some = lambda n: [f"w{rng.randint(0, 400)}" for _ in range(n)]
