@@ -18,8 +18,10 @@ from cityflow.llm.words import word_array
 
 OVERLAP_WORDS = 15
 MIN_SHARE = 0.8
-#: Benchmark texts below this length are too short to allow for replaced words.
-MIN_ITEM_WORDS = 13
+#: Benchmark texts below this length are too short to allow for replaced words: all have to agree.
+MIN_REWORDED = 13
+#: Shorter benchmark texts are too short to tell from ordinary prose.
+MIN_ITEM_WORDS = 8
 GROUP = 3
 #: How far apart the two groups of a hash start.
 DISTANCES = range(GROUP, OVERLAP_WORDS, GROUP)
@@ -59,9 +61,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     texts; one of them where several share the passage) and ``words``, the most words that
     agree in one overlap of 15. Other documents have no row.
 
-    Benchmark texts of 13 or 14 words count as an overlap if 80 % of them agree; shorter
-    ones, and null texts, are too short to tell from ordinary prose and match nothing.
-    Rows that share an id count as one document.
+    Benchmark texts of 13 or 14 words count as an overlap if 80 % of them agree, those of 8 to
+    12 words if all agree. Shorter ones, and null texts, match nothing.
     """
     items = _seeds(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("string").alias("text"))).where(
         F.size("words") >= MIN_ITEM_WORDS)
@@ -77,8 +78,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     same = F.zip_with("doc_words", "item_words", lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int"))
     agreeing = F.array_max(F.array(*[
         F.aggregate(F.slice("same", begin + 1, OVERLAP_WORDS), F.lit(0), lambda n, s: n + s) for begin in range(0, _BEFORE + 1, GROUP)]))
+    needed = F.when(F.col("length") < MIN_REWORDED, F.col("length")).otherwise(MIN_SHARE * F.col("length"))
     return (hits.join(wanted, "seed").withColumn("same", same).withColumn("agreeing", agreeing)
-            .where(F.col("agreeing") >= MIN_SHARE * F.col("length"))
+            .where(F.col("agreeing") >= needed)
             .groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items"), F.max("agreeing").alias("words")))
 
 

@@ -7,13 +7,15 @@ from cityflow.llm.decontamination import contaminated
 
 
 def _overlaps(doc, item):
-    """Whether 12 of 15 words in a row agree, or 80 % of an item of 13 or 14 (all invented words)."""
+    """Whether 12 of 15 words in a row agree, 80 % of an item of 13 or 14, or
+    all of one of 8 to 12 (all invented words)."""
     d, b = (doc or "").lower().split(), (item or "").lower().split()
-    if len(b) < 13:
+    if len(b) < 8:
         return False
+    needed = len(b) if len(b) < 13 else 0.8 * min(15, len(b))
     for shift in range(-len(b), len(d)):
         same = [0 <= j + shift < len(d) and d[j + shift] == w for j, w in enumerate(b)]
-        if any(sum(same[j:j + 15]) >= 0.8 * min(15, len(b)) for j in range(max(1, len(b) - 14))):
+        if any(sum(same[j:j + 15]) >= needed for j in range(max(1, len(b) - 14))):
             return True
     return False
 
@@ -64,3 +66,11 @@ def test_punctuation_hides_nothing(spark):
     docs = spark.createDataFrame([(1, "**" + "** -- ".join(words)), (2, "_".join(words[:9])), (3, "?! " * 30)], "doc_id long, text string")
     items = spark.createDataFrame([(7, ", ".join(words) + "."), (8, ". " * 30)], "item_id long, text string")
     assert [(r["id"], r["items"]) for r in contaminated(docs, items).collect()] == [(1, [7])]
+
+
+def test_short_items_are_found_whole(spark):
+    words = [f"w{i}" for i in range(8)]
+    texts = ["Well: " + " ".join(words) + "?", " ".join(words[:7]) + " other", " ".join(words), " ".join(words[:7])]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:7]))], "item_id long, text string")
+    got = contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    assert sorted((r["id"], r["items"], r["words"]) for r in got.collect()) == [(0, [1], 8), (2, [1], 8)]
