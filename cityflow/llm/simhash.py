@@ -18,13 +18,14 @@ of all its pairs, so a large group of copies costs no more than its members.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cityflow.llm.components import connected_components
 from cityflow.llm.words import Words, pieces
@@ -59,8 +60,9 @@ def _fingerprints(texts: pa.Array, width: int) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``id`` and ``fingerprint`` (a long with the 64 bits) of every row of ``docs``.
+                 shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """``id``, ``fingerprint`` (a long with the 64 bits) and the columns ``keep`` of every row
+    of ``docs``.
 
     A-Z are lower-cased; a text with fewer words than a shingle is hashed whole; a text
     without words, or a null text, has the fingerprint 0. ``id_col`` must be a whole number.
@@ -69,10 +71,12 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             found = [_fingerprints(part, shingle_words) for _, part in pieces(batch.column(1))]
             bits = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits)], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits), *batch.columns[2:]], ["id", "fingerprint", *keep])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        run, "id long, fingerprint long")
+    schema = StructType().add("id", "long").add("fingerprint", "long")
+    for column in docs.select(*keep).schema if keep else ():
+        schema.add(column.name, column.dataType)
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), *keep).mapInArrow(run, schema)
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

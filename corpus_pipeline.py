@@ -3,7 +3,7 @@
 ``run`` takes the table ``documents`` through ``STAGES``. Each stage is a function of
 ``(spark, docs, data_dir)``; its result is written as Parquet to the shared folder and read
 again, so a lost executor costs no earlier stage. All stages but the last return the
-columns they were given. Rows that share a ``doc_id`` count as one document.
+columns they were given.
 """
 
 from __future__ import annotations
@@ -27,11 +27,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Documents
-    without an id stay."""
-    groups = simhash.near_duplicates(saved(simhash.fingerprints(docs)))
-    copies = groups.where("id != component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: that with the smallest id, or any if none
+    has an id. Rows are told apart by their place in the stored files, so a row that is stored
+    twice stays once."""
+    rows = docs.select("*", F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_file", "_place")).alias("first")
+    prints = saved(simhash.fingerprints(rows, keep=["_file", "_place"]).groupBy("fingerprint").agg(first))
+    groups = simhash.near_duplicates(prints.select(F.col("fingerprint").alias("id"), "fingerprint"))
+    kept = prints.join(groups, "fingerprint").groupBy("component_id").agg(F.min("first").alias("first"))
+    return rows.join(kept.select("first._file", "first._place"), ["_file", "_place"], "left_semi").select(docs.columns)
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

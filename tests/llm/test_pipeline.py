@@ -38,6 +38,20 @@ def test_stages_catch_planted_cases_and_keep_the_rest(spark, scratch):
     assert set(used) <= ids and len(used) > 30
 
 
+def test_a_row_stored_twice_keeps_its_text_once(spark, scratch):
+    """All texts are made up of invented words."""
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randint(0, 5000)}" for _ in range(80)) for _ in range(6)]
+    docs = list(enumerate(texts[:4])) + [(None, texts[4]), (None, texts[5]), (1, texts[1]), (None, texts[4]), (None, texts[2])]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    for stage in (None, corpus_pipeline.one_of_each_group, corpus_pipeline.unrepeated_text):
+        frame = stage(spark, frame, scratch) if stage else frame
+        frame.write.parquet(path := f"{scratch}/{stage and stage.__name__}")
+        frame = spark.read.parquet(path)
+    want = list(enumerate(texts[:4])) + [(None, texts[4]), (None, texts[5])]
+    assert sorted(map(tuple, frame.collect()), key=str) == sorted(want, key=str)
+
+
 def test_no_documents(spark, scratch, data_root):
     spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(0).write.parquet(f"{scratch}/documents.parquet")
     spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet").write.parquet(f"{scratch}/benchmark.parquet")
