@@ -31,7 +31,7 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[ord(c) for c in SPACE_CHARS]] = True
 
 
-def _string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all strings and the offset of each string; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if len(texts) == 0:
@@ -50,7 +50,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
-        raw, offsets = _string_bytes(texts)
+        raw, offsets = string_bytes(texts)
         inside = ~_IS_SPACE[raw]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
@@ -73,7 +73,7 @@ def pieces(texts: pa.Array, size: int = 1 << 20):
     """Cut a column into slices of about ``size`` bytes (at least one text each), so that
     the working memory of a Python worker does not depend on the length of the texts.
     Yields the first row and the slice."""
-    lengths = np.diff(_string_bytes(texts)[1])
+    lengths = np.diff(string_bytes(texts)[1])
     group = (np.cumsum(lengths) - lengths) // size
     cuts = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1, [len(texts)])) if len(texts) else [0]
     for a, b in zip(cuts[:-1], cuts[1:]):
