@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +29,10 @@ from cityflow.llm.words import pieces, string_bytes
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Ids of at most this many pieces are kept by a worker, and only those of short pieces.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 150_000
 CACHED_BYTES = 64
+#: Text that is scanned at once.
+SCAN_BYTES = 1 << 19
 _NEVER = 1 << 30
 
 #: Classes of characters. A quote that begins a contraction ('s 't 'm 'd, 're 've 'll) has its
@@ -185,58 +186,44 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Vocabulary:
-    """The ranks of a vocabulary, read from a file of base64 tokens and ranks."""
+    """The ranks of a vocabulary, read from a file of base64 tokens and ranks.
+
+    ``token_bytes`` are the bytes of all tokens in the order of their ids, and token ``i`` starts at
+    ``token_first[i]``. ``joins`` are all pairs of tokens that together are a token, each pair as
+    one sorted number, and ``join_ranks`` their ranks.
+    """
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.classes = character_classes()
-
-    def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "classes": self.classes}
-
-    @cached_property
-    def merged(self) -> dict[bytes, bytes]:
-        """Packed ids of the pieces seen before."""
-        return {}
-
-    @cached_property
-    def tokens(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all tokens in the order of their ids, and where each one starts."""
-        known = {rank: token for token, rank in self.ranks.items()}
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.ranks, self.classes = ranks, character_classes()
+        known = {rank: token for token, rank in ranks.items()}
         tokens = [known.get(i, b"") for i in range(max(known, default=-1) + 1)]
-        return np.frombuffer(b"".join(tokens), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in tokens], dtype=np.int64)))
-
-    @cached_property
-    def joins(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of tokens that together are a token, as one sorted number, and its rank."""
-        pairs = [(self.ranks[token[:i]] << 32 | self.ranks[token[i:]], rank) for token, rank in self.ranks.items()
-                 for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks]
-        return tuple(np.array(sorted(pairs) + [(1 << 62, _NEVER)], np.int64).T.copy())
-
-    @cached_property
-    def byte_ranks(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ranks of single bytes, and of pairs of bytes."""
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_first = np.concatenate(([0], np.cumsum([len(t) for t in tokens], dtype=np.int64)))
+        pairs = np.array([(ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
+                          for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks] + [(1 << 62, _NEVER)], np.int64)
+        self.joins, self.join_ranks = pairs[np.argsort(pairs[:, 0])].T.copy()
         each = [bytes([i]) for i in range(256)]
-        return np.array([self.ranks[a] for a in each], np.int64), np.array([[self.ranks.get(a + b, _NEVER) for b in each] for a in each], np.int64)
+        self.byte_ranks = np.array([ranks[a] for a in each], np.int64)
+        self.byte_joins = np.array([[ranks.get(a + b, _NEVER) for b in each] for a in each], np.int64)
+        self.merged: dict[bytes, bytes] = {}  # packed ids of the pieces seen before
 
     def _rank(self, ids: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the join of each part ``at`` with the next one of its piece."""
         after = np.minimum(at + 1, len(ids) - 1)
-        keys, ranks = self.joins
         pair = ids[at] << 32 | ids[after]
-        place = np.searchsorted(keys, pair)
-        return np.where((keys[place] == pair) & (piece[at] == piece[after]) & (after > at), ranks[place], _NEVER)
+        place = np.searchsorted(self.joins, pair)
+        return np.where((self.joins[place] == pair) & (piece[at] == piece[after]) & (after > at), self.join_ranks[place], _NEVER)
 
     def merge(self, found: list[bytes]) -> list[bytes]:
         """The packed ids of many short pieces. Each round makes one join in every piece: that of
         the lowest rank, the first of them if there are several."""
         if not found:
             return []
-        single, joined = self.byte_ranks
         raw = np.frombuffer(b"".join(found), np.uint8)
-        ids, piece = single[raw], np.repeat(np.arange(len(found)), [len(p) for p in found])
-        rank = np.append(np.where(piece[1:] == piece[:-1], joined[raw[:-1], raw[1:]], _NEVER), _NEVER)
+        ids, piece = self.byte_ranks[raw], np.repeat(np.arange(len(found)), [len(p) for p in found])
+        rank = np.append(np.where(piece[1:] == piece[:-1], self.byte_joins[raw[:-1], raw[1:]], _NEVER), _NEVER)
         out = [(piece[:0], ids[:0])]
         while len(ids):
             first = np.flatnonzero(np.concatenate(([True], piece[1:] != piece[:-1])))
@@ -272,7 +259,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[list[bytes], list[bytes]]:
         """The ids of each text, and the byte of the text at which each token starts."""
         ids, starts = [], []
-        for _, part in pieces(texts):
+        for _, part in pieces(texts, SCAN_BYTES):
             raw, offsets = string_bytes(part)
             begins = piece_starts(raw, offsets, self.classes)
             found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begins), [
@@ -285,7 +272,7 @@ class Vocabulary:
             every = np.frombuffer(b"".join(packed), "<u4")[shift + np.arange(len(shift))].tobytes()
             cuts = 4 * ends[np.searchsorted(begins, offsets)]
             ids += [every[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-        size = np.diff(self.tokens[1])
+        size = np.diff(self.token_first)
         for text in ids:
             length = size[np.frombuffer(text, "<u4")]
             starts.append((np.cumsum(length) - length).astype("<u4").tobytes())
@@ -296,9 +283,9 @@ class Vocabulary:
         ids, place = np.frombuffer(ids, "<u4"), np.frombuffer(starts, "<u4").astype(np.int64)
         if not len(ids):
             return b""
-        data, first = self.tokens
+        first = self.token_first
         length = np.append(np.diff(place), first[ids[-1] + 1] - first[ids[-1]])
-        return data[np.repeat(first[ids] - place + place[0], length) + np.arange(length.sum())].tobytes()
+        return self.token_bytes[np.repeat(first[ids] - place + place[0], length) + np.arange(length.sum())].tobytes()
 
 
 _ENCODED = StructType().add("ids", "binary").add("starts", "binary")
