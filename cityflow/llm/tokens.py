@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from cityflow.llm.words import pieces, string_bytes
 
@@ -256,9 +257,9 @@ class Vocabulary:
         self.merged.update(zip(short, self.merge(short)))
         return [self.merged[p] if p in self.merged else long[p] for p in found]
 
-    def encode(self, texts: pa.Array) -> tuple[list[bytes], list[bytes]]:
-        """The ids of each text, and the byte of the text at which each token starts."""
-        ids, starts = [], []
+    def encode(self, texts: pa.Array) -> Iterator[pa.StructArray]:
+        """``ids`` of the tokens of each text, and the bytes of the text at which they start, for
+        a part of the texts after another."""
         for _, part in pieces(texts, SCAN_BYTES):
             raw, offsets = string_bytes(part)
             begins = piece_starts(raw, offsets, self.classes)
@@ -269,14 +270,12 @@ class Vocabulary:
             which = found.indices.to_numpy()
             ends = np.concatenate(([0], np.cumsum(count[which])))
             shift = np.repeat((np.cumsum(count) - count)[which] - ends[:-1], count[which])
-            every = np.frombuffer(b"".join(packed), "<u4")[shift + np.arange(len(shift))].tobytes()
-            cuts = 4 * ends[np.searchsorted(begins, offsets)]
-            ids += [every[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-        size = np.diff(self.token_first)
-        for text in ids:
-            length = size[np.frombuffer(text, "<u4")]
-            starts.append((np.cumsum(length) - length).astype("<u4").tobytes())
-        return ids, starts
+            ids = np.frombuffer(b"".join(packed), "<u4")[shift + np.arange(len(shift))]
+            length = np.diff(self.token_first)[ids]
+            cuts = ends[np.searchsorted(begins, offsets)]
+            starts = np.cumsum(length) - length - np.repeat(offsets[:-1], np.diff(cuts))
+            yield pa.StructArray.from_arrays([pa.Array.from_buffers(pa.binary(), len(part), [
+                None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(values.astype("<u4"))]) for values in (ids, starts)], ["ids", "starts"])
 
     def decode(self, ids: bytes, starts: bytes) -> bytes:
         """The bytes of the tokens ``ids``; ``starts`` says where each belongs."""
@@ -289,6 +288,7 @@ class Vocabulary:
 
 
 _ENCODED = StructType().add("ids", "binary").add("starts", "binary")
+_ENCODED_ARROW = pa.struct([("ids", pa.binary()), ("starts", pa.binary())])
 
 
 class Tokenizer:
@@ -307,7 +307,7 @@ class Tokenizer:
 
         @arrow_udf(_ENCODED)
         def run(texts: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays([pa.array(part, pa.binary()) for part in shared.value.encode(texts)], ["ids", "starts"])
+            return pa.concat_arrays([*shared.value.encode(texts)] or [pa.array([], _ENCODED_ARROW)])
 
         return run(text.cast("string"))
 
@@ -322,12 +322,28 @@ class Tokenizer:
 
         return run(encoded["ids"], encoded["starts"])
 
+    def round_trip(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """The ``ids`` of every text, and the bytes that they decode to (``decoded``), in one pass
+        over the texts."""
+        shared = self.vocabulary
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                row = 0
+                for part in shared.value.encode(batch.column(1)):
+                    ids, starts = part.flatten()
+                    decoded = [shared.value.decode(a, b) for a, b in zip(ids.to_pylist(), starts.to_pylist())]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(part)), ids, pa.array(decoded, pa.binary())], [id_col, "ids", "decoded"])
+                    row += len(part)
+
+        schema = StructType([docs.schema[id_col], StructField("ids", BinaryType()), StructField("decoded", BinaryType())])
+        return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(run, schema)
+
 
 def documents_tokenized(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Number and checksum of every document's tokens, and the checksum of the text that they
     decode to. ``ranks_file`` defaults to a file in the folder that TOKENIZER_DIR names."""
     tokenizer = Tokenizer(spark, ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", tokenizer.encode(F.col("text")).alias("tokens"))
-    return docs.select("doc_id", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("tokens.ids", 256).alias("ids_sha256"),
-                       F.sha2(tokenizer.decode(F.col("tokens")), 256).alias("decoded_sha256"))
+    tokens = tokenizer.round_trip(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

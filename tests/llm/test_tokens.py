@@ -32,12 +32,13 @@ def test_equals_tiktoken(spark):
         text = texts[row["id"]] or ""
         assert np.frombuffer(row["t"]["ids"], "<u4").tolist() == library.encode_ordinary(text)
         assert row["back"] == text.encode()
+    assert docs.limit(0).select(tokenizer.decode(F.col("t"))).collect() == []
 
 
 def test_a_stretch_of_tokens_decodes_alone():
     vocabulary = Vocabulary(_path())
     text = "The quick brown fox, 中文 and more."
-    (ids,), (starts,) = vocabulary.encode(pa.array([text]))
+    (ids,), (starts,) = (part.to_pylist() for part in next(vocabulary.encode(pa.array([text]))).flatten())
     places = [*np.frombuffer(starts, "<u4").tolist(), len(text.encode())]
     for a in range(len(ids) // 4):
         for b in range(a, len(ids) // 4):
