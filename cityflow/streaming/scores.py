@@ -1,24 +1,22 @@
-"""Streaming score averages: per-user count and sum kept next to the checkpoint.
+"""Streaming score averages, with the totals of each user in Spark's state store.
 
 Each arriving score is emitted, followed by its user's running mean over all scores of
 that user delivered so far. A micro-batch gets its running totals as a batch job does, in
-``seq`` order and with large users cut into blocks; the totals of each user from earlier
-micro-batches are added.
+``seq`` order and with large users cut into blocks; the totals of its users from before it are
+added. Users without new scores are not read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.operators.scores import score_averages
 from cityflow.schemas import SCORE
 from cityflow.streaming import with_trigger
-from cityflow.streaming.totals import store_totals, totals_before
+from cityflow.streaming.changes import keep_state_on_disk, rows_of, totals_of, with_totals
 
-#: Per user: all scores, those with a value, and the sum of the values.
-_TOTALS = "user_id string, n_rows long, n_scores long, total double"
 
 
 def read_scores(spark: SparkSession, source_dir: str,
@@ -29,21 +27,39 @@ def read_scores(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
+def _totals(scores: DataFrame) -> DataFrame:
+    """Per user the number of scores with a value, and their sum. Infinite values and NaN are
+    counted instead, so that totals can be taken apart again."""
+    value = F.col("value").cast("double")
+    odd = F.isnan(value) | (F.abs(value) == float("inf"))
+    return scores.groupBy("user_id").agg(
+        F.count(value).alias("n_scores"), F.coalesce(F.sum(F.when(~odd, value)), F.lit(0.0)).alias("total"),
+        F.count_if(F.isnan(value)).alias("n_nan"), F.count_if(value == float("inf")).alias("n_plus"),
+        F.count_if(value == float("-inf")).alias("n_minus"))
+
+
+def _sum() -> Column:
+    plus, minus = F.col("n_plus") > 0, F.col("n_minus") > 0
+    return (F.when((F.col("n_nan") > 0) | (plus & minus), float("nan")).when(plus, float("inf")).when(minus, float("-inf"))
+            .otherwise(F.col("total")))
+
+
 def start_score_averages(scores: DataFrame, out_dir: str, checkpoint_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, every: str | None = None) -> StreamingQuery:
     """Write the rows of :func:`cityflow.operators.scores.score_averages` to ``out_dir``, one
     folder per micro-batch (replaced if the batch is repeated after a stop)."""
-    folder = f"{checkpoint_dir}/totals"
+    keep_state_on_disk(scores.sparkSession)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        before = totals_before(batch.sparkSession, folder, _TOTALS, batch_id)
-        score_averages(batch, before=before).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-        value = F.col("value").cast("double")
-        new = batch.groupBy("user_id").agg(F.count("*").alias("n_rows"), F.count(value).alias("n_scores"),
-                                           F.coalesce(F.sum(value), F.lit(0.0)).alias("total"))
-        # Users without new scores stay as they are stored.
-        both = before.join(new.select("user_id"), "user_id", "left_semi").unionByName(new)
-        store_totals(both.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in new.columns[1:]]), folder, _TOTALS, batch_id)
-
-    writer = scores.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint_dir)
-    return with_trigger(writer, available_now).start()
+        batch = batch.persist()
+        rows = rows_of(batch)
+        new = _totals(rows).select("user_id", F.struct("*").alias("new"))
+        before = totals_of(batch).join(new, "user_id").select(
+            "user_id", *[(F.col(c) - F.col(f"new.{c}")).alias(c) for c in ("n_scores", "total", "n_nan", "n_plus", "n_minus")])
+        averages = score_averages(rows, before=before.select("user_id", "n_scores", _sum().alias("total")))
+        averages.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.unpersist()
+
+    both = with_totals(scores.select("seq", "user_id", "subject", "value"), _totals(scores))
+    writer = both.writeStream.outputMode("update").foreachBatch(advance).option("checkpointLocation", checkpoint_dir)
+    return with_trigger(writer, available_now, every).start()

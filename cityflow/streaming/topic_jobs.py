@@ -9,7 +9,7 @@ from cityflow.operators.windows import popular_place_lines
 from cityflow.plans.topic import places_of_records
 from cityflow.sources import ride_csv, topics
 from cityflow.sources.ride_payload import TOPIC
-from cityflow.streaming import alerts, rides, with_trigger
+from cityflow.streaming import ride_state, rides, with_trigger
 
 
 def start_publish(spark: SparkSession, source_dir: str, servers: str, checkpoint_dir: str,
@@ -23,17 +23,24 @@ def start_publish(spark: SparkSession, source_dir: str, servers: str, checkpoint
 
 
 def start_popular_places(spark: SparkSession, servers: str, out_dir: str, checkpoint_dir: str,
-                         topic: str = TOPIC, every: str | None = None) -> StreamingQuery:
-    """Append the popular places among the rides of ``topic`` to Parquet files in ``out_dir``."""
+                         topic: str = TOPIC, every: str | None = None, lines: bool = False) -> StreamingQuery:
+    """Append the popular places among the rides of ``topic`` to files in ``out_dir``: Parquet, or
+    text with one printed tuple per line."""
     places = rides.popular_places_from_topic_stream(topics.stream_topic(spark, servers, topic))
-    return rides.start_append(places, out_dir, checkpoint_dir, every is None, every)
+    return rides.start_append(popular_place_lines(places) if lines else places, out_dir, checkpoint_dir, every is None, every,
+                              "text" if lines else "parquet")
 
 
 def start_long_ride_alerts(spark: SparkSession, servers: str, out_dir: str, checkpoint_dir: str,
                            topic: str = TOPIC, every: str | None = None) -> StreamingQuery:
     """Write an alert to ``out_dir`` for each ride of ``topic`` that has not ended in two hours."""
-    return alerts.start_long_ride_alerts(topics.stream_topic(spark, servers, topic), out_dir, checkpoint_dir,
-                                         available_now=every is None, every=every)
+    return rides.start_append(ride_state.long_ride_alerts(topics.stream_topic(spark, servers, topic)), out_dir, checkpoint_dir, every is None, every)
+
+
+def start_completed_trips(spark: SparkSession, servers: str, out_dir: str, lines_dir: str, checkpoint_dir: str,
+                          topic: str = TOPIC, every: str | None = None) -> StreamingQuery:
+    """Join the start and end events of the rides on ``topic`` and write each trip as it completes."""
+    return ride_state.start_completed_trips(topics.stream_topic(spark, servers, topic), out_dir, lines_dir, checkpoint_dir, every is None, every)
 
 
 def start_publish_files(spark: SparkSession, source_dir: str, servers: str, reject_dir: str, checkpoint_dir: str,

@@ -1,12 +1,14 @@
 """Streaming word counts over arriving text.
 
-* Live counts: one output row ``(word, count so far)`` per token. A micro-batch is counted
-  by word first; with the totals stored before it, each word's numbers are then written out
-  from its old total to its new one. A very frequent word costs one row per task until then.
-* Live totals: the current total per word, upserted each micro-batch for the words whose
-  totals changed.
+* Live counts: one output row ``(word, count so far)`` per token. The words of a micro-batch are
+  counted first; with their new totals, each word's numbers are then written out from its old
+  total to its new one. A very frequent word costs one row per task until then.
+* Live totals: a table with the current total of every word, in Spark's state store. Each
+  micro-batch replaces the totals of its words.
 * Socket job: live counts over lines sent to a TCP socket (``python -m
   cityflow.streaming.words HOST PORT``).
+
+What a micro-batch reads and writes depends on its own words, not on all words seen so far.
 """
 
 from __future__ import annotations
@@ -23,9 +25,8 @@ from cityflow.functions.text import tokens as token_array
 from cityflow.operators.words import word_counts
 from cityflow.session import build_session, shared_dir
 from cityflow.streaming import with_trigger
-from cityflow.streaming.totals import current_totals, store_totals, totals_before
+from cityflow.streaming.changes import keep_state_on_disk, rows_of, totals_of, with_totals
 
-_TOTALS = "word string, count long"
 #: Output rows of a word that one step writes; a frequent word is spread over many tasks.
 PART_ROWS = 1 << 16
 
@@ -58,21 +59,21 @@ def _numbered(changed: DataFrame) -> DataFrame:
 
 
 def count_live(lines: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str,
-               available_now: bool = True) -> StreamingQuery:
+               available_now: bool = True, every: str | None = None) -> StreamingQuery:
     """Hand ``write`` one ``(word, count)`` row per token of each micro-batch, with its number:
-    the occurrences of the word so far. The totals are kept under ``checkpoint_dir``."""
-    folder = f"{checkpoint_dir}/totals"
+    the occurrences of the word so far."""
+    keep_state_on_disk(lines.sparkSession)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        before = totals_before(batch.sparkSession, folder, _TOTALS, batch_id).toDF("word", "before")
-        changed = word_counts(stream_tokens(batch)).join(before, "word", "left").fillna(0, ["before"]).select(
-            "word", "before", (F.col("before") + F.col("count")).alias("count")).persist()
-        store_totals(changed.select("word", "count"), folder, _TOTALS, batch_id)
+        batch = batch.persist()
+        new = word_counts(stream_tokens(rows_of(batch))).withColumnRenamed("count", "new")
+        changed = totals_of(batch).join(new, "word").select("word", "count", (F.col("count") - F.col("new")).alias("before"))
         write(_numbered(changed), batch_id)
-        changed.unpersist()
+        batch.unpersist()
 
-    writer = lines.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint_dir)
-    return with_trigger(writer, available_now).start()
+    both = with_totals(lines.select("value"), word_counts(stream_tokens(lines)))
+    writer = both.writeStream.outputMode("update").foreachBatch(advance).option("checkpointLocation", checkpoint_dir)
+    return with_trigger(writer, available_now, every).start()
 
 
 def start_live_word_count(lines: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -85,24 +86,30 @@ def start_live_word_count(lines: DataFrame, out_dir: str, checkpoint_dir: str,
     return count_live(lines, write, checkpoint_dir, available_now)
 
 
-def start_live_word_totals(lines: DataFrame, table_dir: str, checkpoint_dir: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Maintain the total per word in ``table_dir``, to be read with :func:`read_word_totals`.
+def start_live_word_totals(lines: DataFrame, checkpoint_dir: str, upsert: Callable[[DataFrame, int], None] | None = None,
+                           available_now: bool = True, every: str | None = None) -> StreamingQuery:
+    """Maintain the total of every word, to be read with :func:`read_word_totals`.
 
-    Update mode hands each micro-batch only the words whose totals changed; older totals
-    are merged as the table grows (see :mod:`cityflow.streaming.totals`).
+    The table is the state of the stream: one row per word, replaced when its total changes. To
+    keep a copy elsewhere, ``upsert`` gets the changed words of each micro-batch, with its
+    number, for instance to merge them into a table of a format that can.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store_totals(batch, table_dir, _TOTALS, batch_id)
+    keep_state_on_disk(lines.sparkSession)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        if upsert:
+            upsert(batch, batch_id)
+        else:
+            batch.write.format("noop").mode("overwrite").save()
 
-    writer = (word_counts(stream_tokens(lines)).writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (word_counts(stream_tokens(lines)).writeStream.outputMode("update").foreachBatch(advance)
               .option("checkpointLocation", checkpoint_dir))
-    return with_trigger(writer, available_now).start()
+    return with_trigger(writer, available_now, every).start()
 
 
-def read_word_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current total of every word."""
-    return current_totals(spark, table_dir, _TOTALS)
+def read_word_totals(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """One row per word seen so far, with its total after the last finished micro-batch."""
+    return spark.read.format("statestore").load(checkpoint_dir).select("key.word", "value.count")
 
 
 def main(argv: list[str] | None = None) -> None:

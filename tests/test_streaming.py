@@ -128,13 +128,13 @@ def test_live_word_count_and_totals(spark, scratch):
     texts = ["Good day", "Good night", "the the THE", "don't stop", "", "--", "the end"]
     feed = Feed(spark, scratch)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    tot, tckpt = os.path.join(scratch, "totals"), os.path.join(scratch, "tckpt")
+    tckpt = os.path.join(scratch, "tckpt")
 
     def run():
         stream = word_streams.read_text(spark, feed.source, max_files_per_trigger=1)
         word_streams.start_live_word_count(stream, out, ckpt).awaitTermination()
         stream = word_streams.read_text(spark, feed.source, max_files_per_trigger=1)
-        word_streams.start_live_word_totals(stream, tot, tckpt).awaitTermination()
+        word_streams.start_live_word_totals(stream, tckpt).awaitTermination()
 
     feed.text(texts[:2])
     feed.text(texts[2:4])
@@ -147,11 +147,26 @@ def test_live_word_count_and_totals(spark, scratch):
                                   "line_id long, source string, text string")
     want = sorted((r.word, r["count"]) for r in word_ops.running_word_counts(word_ops.tokenize(lines)).collect())
     assert got == want
-    totals = dict((r.word, r["count"]) for r in word_streams.read_word_totals(spark, tot).collect())
+    totals = dict((r.word, r["count"]) for r in word_streams.read_word_totals(spark, tckpt).collect())
     assert totals == dict((r.word, r["count"]) for r in word_ops.word_counts(word_ops.tokenize(lines)).collect())
     assert totals["the"] == 7 and totals["good"] == 2
 
 
+def test_old_words_cost_a_micro_batch_nothing(spark, scratch):
+    """The keys looked up by a micro-batch are those of its own words, however many are stored."""
+    feed = Feed(spark, scratch)
+    for first in range(0, 50_000, 10_000):
+        feed.text([" ".join(f"w{n}" for n in range(first, first + 10_000))])
+        feed.text(["the end the end"])
+    lines = word_streams.read_text(spark, feed.source, max_files_per_trigger=1)
+    query = word_streams.start_live_word_count(lines, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    looked_up = [p["stateOperators"][0]["customMetrics"]["rocksdbGetCount"] for p in query.recentProgress if p["numInputRows"]]
+    stored = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["numInputRows"]]
+    assert stored[-1] == 50_002 and stored[1] == 10_002
+    assert max(looked_up[1::2]) <= 8 < 10_000 <= looked_up[2]
+
+
 def test_csv_file_stream_equals_batch(spark, scratch):
     feed = Feed(spark, scratch)
     header = "rideId,isStart,startTime,endTime,startLon,startLat,endLon,endLat,passengerCnt,taxiId,driverId"
