@@ -20,6 +20,9 @@ from cityflow.session import saved
 #: Turn numbers per block, and per row of rendered text.
 BLOCK_TURNS = 1024
 TURN_FORMAT = "<|im_start|>%s\n%s<|im_end|>\n"
+#: Marks begin so. Inside roles and texts they get a space and mean nothing, so that a text cannot
+#: end its turn and begin another.
+_MARK, _BROKEN_MARK = "<|im_", "<| im_"
 
 
 def _turns(logs: DataFrame) -> DataFrame:
@@ -56,9 +59,11 @@ def render(logs: DataFrame) -> DataFrame:
     """The maximal conversations as chat text: ``conv_id``, ``part``, ``n_turns``, ``text``.
 
     A row holds up to 1,024 turn numbers; the texts of a conversation's parts follow on one
-    another. A null role or text is rendered as empty.
+    another. A null role or text is rendered as empty. The marks of the
+    format are broken up where a text holds them.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    plain = lambda name: F.replace(F.coalesce(name, F.lit("")), F.lit(_MARK), F.lit(_BROKEN_MARK)).alias(name)
+    turn = F.struct("turn", plain("role"), plain("text"))
     parts = logs.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-1)).alias("part")).agg(
         F.sort_array(F.collect_set(turn)).alias("turns"))
     kept = maximal_conversations(logs).select(F.col("conv_id").alias("kept"))

@@ -1,10 +1,14 @@
 """Identify the language of texts with character language models.
 
-``train`` counts, in Spark, how often each run of four characters follows in the labelled
-texts of each language, and turns the counts into one interpolated Kneser-Ney model per
-language: the probability of a character after the three before it, smoothed by how many
-different contexts its shorter runs have. The models are kept together in sorted arrays of
-64-bit run keys, one per length, with a column of log probabilities for each language.
+``train`` counts how often each run of four characters occurs in the labelled texts of each
+language, and turns the counts into one interpolated Kneser-Ney model per language: the
+probability of a character after the three before it, smoothed by how many different contexts
+its shorter runs have. The models are kept together in sorted arrays of 64-bit run keys, one
+per length, with a column of log probabilities for each language.
+
+Everything that the probability of a run depends on, but for the counts of single characters,
+shares the run's last character but one. So the runs are split by it, and each part is fitted
+by a task of its own; all runs count, however many there are.
 
 ``identify`` gives each text the language with the lowest cross-entropy per character. A
 text that fits even its best language worse than known texts of that language do is not
@@ -13,6 +17,7 @@ accepted; the limits are calibrated on a bounded sample of the labelled texts.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -25,15 +30,17 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StructType
 
 from cityflow.llm.words import pieces
+from cityflow.session import saved
 
 ORDER = 4
-#: The most frequent runs kept over all languages: bounds the model to some 200 MB.
-MODEL_RUNS = 4_000_000
+#: Runs that one task fits.
+PART_RUNS = 1_000_000
 #: One labelled text in 20 is kept from the counts. Up to 5,000 of these set the limits of
-#: acceptance; a language with fewer than 20 of them gets no limit.
+#: acceptance. The limits of a language lean on those of all languages, as if it had as many
+#: more texts with their middle, and with their spread.
 CALIBRATION_PART = 20
 CALIBRATION_TEXTS = 5_000
-MIN_CALIBRATION_TEXTS = 20
+SHARED_MIDDLE, SHARED_SPREAD = 1, 200
 UNKNOWN = "und"
 _START, _FLUSH = 1, 4_000_000
 
@@ -99,37 +106,27 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass
-class LanguageModel:
+class RunModel:
     """For each length: sorted ``runs`` with ``log_p``, and sorted ``contexts`` with the log
     weight ``back_off`` of the next shorter length. A column for each language."""
 
-    langs: list[str]
+    n_langs: int
     runs: list[np.ndarray] = field(default_factory=list)
     log_p: list[np.ndarray] = field(default_factory=list)
     contexts: list[np.ndarray] = field(default_factory=list)
     back_off: list[np.ndarray] = field(default_factory=list)
     uniform: float = 0.0
-    typical: np.ndarray = None
-    spread: np.ndarray = None
 
-    def fit(self, lang: np.ndarray, run: np.ndarray, n: np.ndarray) -> LanguageModel:
-        """Fit all lengths from the counts of the longest runs. Shorter runs count by the
-        number of different symbols seen before them."""
-        counts = [(lang, run, n)]
-        for length in range(ORDER - 1, 0, -1):
-            lang, run, _ = counts[-1]
-            both = np.stack((lang.astype(np.uint64), run & np.uint64(2 ** (16 * length) - 1)), axis=1)
-            both, n = np.unique(both, axis=0, return_counts=True)
-            counts.append((both[:, 0].astype(np.int64), both[:, 1], n))
-        self.uniform = -float(np.log(len(np.unique(counts[-1][1])) + 1))
-        for length, (lang, run, n) in enumerate(reversed(counts), 1):
+    def fit(self, counts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], discounts: np.ndarray) -> RunModel:
+        """Fit from language, run and count for each length, the shortest first. ``discounts`` has
+        a row for each length."""
+        self.uniform = -float(np.log(len(np.unique(counts[0][1])) + 1))
+        for length, ((lang, run, n), discount) in enumerate(zip(counts, discounts), 1):
             runs, at = np.unique(run, return_inverse=True)
-            seen = np.zeros((len(runs), len(self.langs)))
+            seen = np.zeros((len(runs), self.n_langs))
             seen[at, lang] = n
-            once, twice = (seen == 1).sum(0), (seen == 2).sum(0)
-            discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.95)
             contexts, at = np.unique(runs >> np.uint64(16), return_inverse=True)
-            total, kinds = np.zeros((2, len(contexts), len(self.langs)))
+            total, kinds = np.zeros((2, len(contexts), self.n_langs))
             np.add.at(total, at, seen)
             np.add.at(kinds, at, seen > 0)
             back_off = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1)
@@ -144,7 +141,9 @@ class LanguageModel:
     def log_probability(self, keys: np.ndarray, length: int = ORDER) -> np.ndarray:
         """For each key, the log probability of its last symbol in every language."""
         if length == 0:
-            return np.full((len(keys), len(self.langs)), self.uniform, np.float32)
+            return np.full((len(keys), self.n_langs), self.uniform, np.float32)
+        if length > len(self.runs):  # no run of this length has the character before the last
+            return self.log_probability(keys & np.uint64(2 ** (16 * (length - 1)) - 1), length - 1)
         at, known = _find(self.runs[length - 1], keys)
         out = self.log_p[length - 1][at]
         rest = np.flatnonzero(~known)
@@ -154,6 +153,27 @@ class LanguageModel:
                 keys[rest] & np.uint64(2 ** (16 * (length - 1)) - 1), length - 1)
         return out
 
+
+@dataclass
+class LanguageModel:
+    """The parts of a model, by the last character but one of a run, and the limits of acceptance."""
+
+    langs: list[str]
+    parts: list[RunModel] = field(default_factory=list)
+    typical: np.ndarray = None
+    spread: np.ndarray = None
+
+    def log_probability(self, keys: np.ndarray) -> np.ndarray:
+        """For each run of four, the log probability of its last character in every language."""
+        if len(self.parts) == 1:
+            return self.parts[0].log_probability(keys)
+        out = np.zeros((len(keys), len(self.langs)), np.float32)
+        part = _part(keys, len(self.parts))
+        for i, model in enumerate(self.parts):
+            own = np.flatnonzero(part == i)
+            out[own] = model.log_probability(keys[own])
+        return out
+
     def cross_entropy(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of scored characters of each text, and its cross-entropy per
         character in every language (0 for texts without letters)."""
@@ -172,33 +192,84 @@ class LanguageModel:
         """Set how far the cross-entropy of a text may lie above the middle one of its
         language: ``slack`` times as far as all but one in 200 of these texts. Short texts
         scatter more, by the root of their length; ``least`` is the limit for one character
-        at least."""
+        at least. Without any texts, nothing is rejected."""
         length, entropy = self.cross_entropy(texts)
+        code = np.searchsorted(self.langs, langs) if langs else np.zeros(0, np.int64)
+        known = (length > 0) & np.isin(np.array(langs, object), self.langs)
+        code, length = code[known], length[known]
         self.typical, self.spread = np.full((2, len(self.langs)), np.inf)
-        for i, lang in enumerate(self.langs):
-            own = (np.array(langs, object) == lang) & (length > 0)
-            if own.sum() >= MIN_CALIBRATION_TEXTS:
-                self.typical[i] = np.median(entropy[own, i])
-                self.spread[i] = max(least, slack * np.quantile((entropy[own, i] - self.typical[i]) * _root(length[own]), 0.995))
+        if not len(code):
+            return self
+        own = entropy[known][np.arange(len(code)), code]
+        count = np.bincount(code, minlength=len(self.langs))
+        lean = lambda value, shared, n, weight: (n * value + weight * shared) / (n + weight)
+        middle = np.median(own)
+        self.typical = np.array([lean(np.median(own[code == i]) if n else 0, middle, n, SHARED_MIDDLE) for i, n in enumerate(count)])
+        above = (own - self.typical[code]) * _root(length)
+        rare = lambda values: np.quantile(values, 0.995)
+        self.spread = np.maximum(least, slack * np.array([
+            lean(rare(above[code == i]) if n else 0, rare(above), n, SHARED_SPREAD) for i, n in enumerate(count)]))
         return self
 
 
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part that holds a run: by its last character but one."""
+    return ((keys >> np.uint64(16)) & np.uint64(0xFFFF)) * np.uint64(40503) % np.uint64(65536) % np.uint64(parts)
+
+
 def _root(length: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(length, 1, 400))
 
 
+def _fit_parts(counts: DataFrame, langs: list[str]) -> list[RunModel]:
+    """Fit the model part by part from ``lang, run, n``, the counts of the longest runs."""
+    lang = F.array_position(F.lit(langs), F.col("lang")).cast("int") - 1
+    levels = [counts.select(lang.alias("lang"), "run", "n")]
+    for length in range(ORDER - 1, 0, -1):
+        # Shorter runs count by the number of different characters seen before them.
+        shorter = F.col("run").bitwiseAND(F.lit(2 ** (16 * length) - 1)).alias("run")
+        levels.append(levels[-1].select("lang", shorter).groupBy("lang", "run").agg(F.count("*").alias("n")))
+    discounts = np.zeros((ORDER, len(langs)))
+    for level, rows in enumerate(reversed(levels)):
+        for row in rows.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect():
+            discounts[level, row["lang"]] = row["once"] / max(row["once"] + 2 * row["twice"], 1)
+    discounts = np.clip(discounts, 0.1, 0.95)
+    single = _columns(levels[-1].toArrow())  # one row for each character and language at most
+    parts = -(-levels[0].count() // PART_RUNS)
+
+    def fit(table: pa.Table) -> pa.Table:
+        found = [_columns(table)]
+        for length in range(ORDER - 1, 1, -1):
+            lang, run, _ = found[-1]
+            both = np.stack((lang.astype(np.uint64), run & np.uint64(2 ** (16 * length) - 1)), axis=1)
+            both, n = np.unique(both, axis=0, return_counts=True)
+            found.append((both[:, 0].astype(np.int64), both[:, 1], n))
+        model = RunModel(len(langs)).fit([single, *reversed(found)], discounts)
+        return pa.table({"part": table["part"][:1], "model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    before_last = F.shiftrightunsigned("run", 16).bitwiseAND(F.lit(0xFFFF))
+    rows = levels[0].withColumn("part", (before_last * 40503 % 65536 % parts).cast("int"))
+    fitted = {row["part"]: pickle.loads(row["model"]) for row in rows.groupBy("part").applyInArrow(fit, "part int, model binary").collect()}
+    empty = RunModel(len(langs)).fit([single], discounts[:1])
+    return [fitted.get(i, empty) for i in range(parts)]
+
+
+def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return table["lang"].to_numpy().astype(np.int64), table["run"].to_numpy().view(np.uint64), table["n"].to_numpy()
+
+
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit models from all rows with a label and a text."""
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"),
                            F.xxhash64(id_col).alias("order")).where("lang IS NOT NULL AND text IS NOT NULL")
     spare = F.pmod("order", F.lit(CALIBRATION_PART)) == 0
-    counts = (labelled.where(~spare).select("lang", "text").mapInArrow(_count, "lang string, run long, n long")
-              .groupBy("lang", "run").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "run").limit(MODEL_RUNS).toArrow())
-    langs = sorted(set(counts["lang"].unique().to_pylist()))
+    counts = saved(labelled.where(~spare).select("lang", "text").mapInArrow(_count, "lang string, run long, n long")
+                   .groupBy("lang", "run").agg(F.sum("n").alias("n")))
+    langs = sorted(row["lang"] for row in counts.select("lang").distinct().collect())
     model = LanguageModel(langs)
     if not langs:
         return model
-    model.fit(np.searchsorted(langs, counts["lang"].to_numpy()), counts["run"].to_numpy().view(np.uint64), counts["n"].to_numpy())
+    model.parts = _fit_parts(counts, langs)
     sample = labelled.where(spare).orderBy("order").limit(CALIBRATION_TEXTS).select("lang", "text").toArrow()
     return model.calibrate(sample["text"].combine_chunks(), sample["lang"].to_pylist())
 

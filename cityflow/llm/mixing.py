@@ -20,6 +20,9 @@ MAX_EPOCHS = 3
 #: Each source is cut into this many parts by a hash of the ids; running totals are taken
 #: within parts, and over the parts of a source.
 PARTS = 256
+#: A document with more than one in so many words of its source comes before all parts, so that the
+#: last uses, which meet the target, fall on smaller ones.
+LARGE_SHARE = 100
 #: Up to this many (source, part) totals are sent to every task; more are joined by a shuffle.
 BROADCAST_PARTS = 100_000
 
@@ -61,14 +64,19 @@ def mix(docs: DataFrame, schedule: DataFrame, id_col: str = "doc_id", source_col
     ``end`` of training; a source without a row has weight 0. A document is taken whole,
     up to ``max_epochs`` times, in an order that a hash of its id fixes: each use is kept
     if the middle of its words lies below the source's target, so a source misses its
-    target by half a document at most. ``taken`` counts the words of all uses and
+    target by half a document at most. Very large documents come first in that order, which
+    leaves the last uses to smaller ones. ``taken`` counts the words of all uses and
     ``positions`` holds the time of each. Empty documents are never used. Null sources are
     one source; a null size is 0.
     """
     keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col(source_col).alias("s")).alias("source"),
                         F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("size"), F.col(id_col).alias("id"),
                         F.xxhash64(id_col).alias("order"))
-    keyed = keyed.withColumn("part", F.pmod(F.shiftright("order", 20), F.lit(parts)))
+    source_sizes = saved(keyed.groupBy("source").agg(F.sum("size").alias("all_sizes")))
+    if source_sizes.count() <= BROADCAST_PARTS:
+        source_sizes = F.broadcast(source_sizes)
+    part = F.when(F.col("size") * LARGE_SHARE > F.col("all_sizes"), -1).otherwise(F.pmod(F.shiftright("order", 20), F.lit(parts)))
+    keyed = keyed.join(source_sizes, "source").withColumn("part", part).drop("all_sizes")
     totals = saved(keyed.groupBy("source", "part").agg(F.sum("size").alias("part_size")))
     weights = schedule.select(F.struct(F.col("source").alias("s")).alias("source"), "start", "end")
     sources = totals.groupBy("source").agg(F.sum("part_size").alias("source_size")).join(weights, "source", "left").fillna(

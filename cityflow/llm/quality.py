@@ -148,7 +148,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     features = {
         "length": F.log("n_words"),
         "word_length": 4 * F.log(per_word("word_chars")),
-        "symbols": F.log1p(100 * per_word("n_symbols")),
+        "symbols": 2 * F.log1p(100 * per_word("n_symbols")),
         "dup_lines": F.log1p("n_dup_lines"),
         "repeats": F.log1p(100 * per_word("n_repeat_words")),
     }

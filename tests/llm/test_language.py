@@ -1,9 +1,12 @@
 """Language identification: proper probabilities and held-out accuracy."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from cityflow.llm import language
 from cityflow.llm.language import document_languages, identify, train
@@ -21,6 +24,56 @@ def test_probabilities_sum_to_one(spark):
         assert np.allclose(p.sum(axis=0), 1, atol=1e-5)
 
 
+def _probability(texts, run, sizes):
+    """Interpolated Kneser-Ney in plain Python: the last character of ``run`` after the others.
+    ``sizes`` is the number of different characters in all languages."""
+    grams = Counter(("\x01" * 3 + t + " ")[i:i + 4] for t in texts for i in range(len(t) + 1))
+    levels = {4: grams}
+    for length in (3, 2, 1):
+        levels[length] = Counter(g[1:] for g in levels[length + 1])
+
+    def p(run):
+        if not run:
+            return 1 / (sizes + 1)
+        counts = levels[len(run)]
+        once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+        discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+        after = [n for g, n in counts.items() if g[:-1] == run[:-1]]
+        if not after:
+            return p(run[1:])
+        return (max(counts[run] - discount, 0) + discount * len(after) * p(run[1:])) / sum(after)
+
+    return p(run)
+
+
+@pytest.mark.parametrize("part_runs", [20, 10**6])
+def test_probabilities_equal_plain_python(spark, monkeypatch, part_runs):
+    """Fitted in many parts or in one; the languages differ in size."""
+    monkeypatch.setattr(language, "PART_RUNS", part_runs)
+    rng = random.Random(3)
+    texts = {"x": ["".join(rng.choice("abcd") for _ in range(12)) for _ in range(30)], "y": ["aabe", "eab"]}
+    rows = [(i, t, lang) for i, (lang, t) in enumerate((lang, t) for lang, ts in texts.items() for t in ts)]
+    monkeypatch.setattr(language, "CALIBRATION_PART", 10**9)  # all texts count
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert (len(model.parts) > 3) == (part_runs == 20)
+    runs = ["".join(rng.choice("abcde") for _ in range(4)) for _ in range(60)] + ["\x01\x01\x01a", "\x01\x01ae", "abc ", "zzzz"]
+    code = lambda c: 0 if c == " " else ord(c)
+    keys = np.array([sum(code(c) << 16 * i for i, c in enumerate(reversed(run))) for run in runs], np.uint64)
+    want = [[_probability(texts[lang], run, 6) for lang in "xy"] for run in runs]
+    assert np.allclose(np.exp(model.log_probability(keys)), want, rtol=1e-4)
+
+
+def test_small_languages_reject_gibberish(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = train(docs)
+    assert np.isfinite(model.spread).all()
+    made_up = spark.createDataFrame([("qxzj vvkq jjxq zzqx kqzj " * 5,), ("xkcdq wvzzk qqpf " * 3,)], "text string")
+    assert not any(r["f"]["accepted"] for r in made_up.select(identify(spark, model, made_up["text"]).alias("f")).collect())
+    known = docs.where("length(text) > 20 AND lang IS NOT NULL").select("lang", identify(spark, model, docs["text"]).alias("f"))
+    accepted = {r["lang"]: r["share"] for r in known.groupBy("lang").agg(F.avg(F.col("f.accepted").cast("int")).alias("share")).collect()}
+    assert min(accepted.values()) > 0.98
+
+
 def test_odd_texts(spark):
     rng = random.Random(1)
     words = {"de": "der die das und ist nicht ein".split(), "en": "the of and to in that is".split()}
