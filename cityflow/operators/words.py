@@ -36,3 +36,25 @@ def running_word_counts(tokens_df: DataFrame, block_rows: int = DEFAULT_BLOCK_RO
     counted = running_count(tokens_df.select("line_id", "pos", "word"), ["word"],
                             ["line_id", "pos"], name="count", block_rows=block_rows)
     return counted.select("line_id", "pos", "word", "count")
+
+
+def word_phrases(lines: DataFrame, text_col: str = "text", min_count: int = 5, min_score: float = 10.83) -> DataFrame:
+    """``word1, word2, count, score``: pairs of successive tokens of a line that occur together more
+    often than chance allows, by the log-likelihood ratio of the pair's and the words' counts.
+    The default limit is passed by one chance pair in a thousand.
+
+    All counts come from one table of pairs, combined in each task before the shuffle. Rare pairs
+    are dropped before the words' counts are joined, so a frequent word brings few rows.
+    """
+    tokens = lines.select(token_array(F.col(text_col)).alias("tokens"))
+    pairs = F.transform("tokens", lambda word, i: F.struct(word.alias("word1"), F.get("tokens", i + 1).alias("word2")))
+    counts = tokens.select(F.inline(pairs)).where("word2 IS NOT NULL").groupBy("word1", "word2").agg(F.count("*").alias("count"))
+    firsts = counts.groupBy("word1").agg(F.sum("count").alias("first"))
+    seconds = counts.groupBy("word2").agg(F.sum("count").alias("second"))
+    total = counts.agg(F.sum("count").cast("double")).scalar()
+    known = counts.where(F.col("count") >= min_count).join(firsts, "word1").join(seconds, "word2").withColumn("total", total)
+    n, a, b, every = (F.col(c).cast("double") for c in ("count", "first", "second", "total"))
+    cells = [(n, a * b), (a - n, a * (every - b)), (b - n, (every - a) * b), (every - a - b + n, (every - a) * (every - b))]
+    part = lambda observed, expected: F.when(observed > 0, observed * F.ln(observed / (expected / every))).otherwise(0.0)
+    score = 2 * sum((part(*cell) for cell in cells[1:]), part(*cells[0]))
+    return known.withColumn("score", score).where((n > a * b / every) & (F.col("score") > min_score)).select("word1", "word2", "count", "score")

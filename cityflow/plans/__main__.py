@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from cityflow.plans import feed, rides, scores, topic, trips, words
+from cityflow.plans import cabs, feed, rides, scores, topic, trips, words
 from cityflow.session import build_session
 
 JOBS = {
@@ -37,6 +37,12 @@ JOBS = {
     "popular_places_exactly_once": topic.popular_places_exactly_once,
     "ride_files_to_popular_places": topic.ride_files_to_popular_places,
     "popular_periods": rides.popular_periods,
+    "busy_areas": rides.busy_areas,
+    "cab_shifts": cabs.cab_shifts,
+    "rides_under_way": cabs.rides_under_way,
+    "cab_idle_times": cabs.cab_idle_times,
+    "round_trips": cabs.round_trips,
+    "cabs_per_cell": cabs.cabs_per_cell,
     "corrected_end_events": trips.corrected_end_events,
     "ride_routes": trips.ride_routes,
     "taxi_activity": trips.taxi_activity,
@@ -51,6 +57,7 @@ JOBS = {
     "batch_word_count": words.batch_word_count,
     "word_count_lines": words.word_count_lines,
     "word_count_by_source": words.word_count_by_source,
+    "word_phrases": words.word_phrases,
     "running_word_count": words.running_word_count,
 }
 

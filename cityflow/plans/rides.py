@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityflow.operators import areas, windows
 from cityflow.operators import rides as ops
-from cityflow.operators import windows
 from cityflow.operators.topic import late_events
 from cityflow.sources import tables
 
@@ -68,6 +68,12 @@ def popular_place_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.popular_place_lines(popular_places(spark, data_dir))
 
 
+def busy_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of neighbouring cells that are busy together in a sliding 15-minute window, even where
+    no single cell is popular."""
+    return areas.busy_areas(sliding_counts(spark, data_dir))
+
+
 def popular_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous periods in which a place is popular, with the peak of each."""
     return windows.popular_periods(popular_places(spark, data_dir))

@@ -32,7 +32,7 @@ def ride_payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     that every encoded row comes back.
     """
     records = cleanse_and_publish(spark, data_dir)
-    parsed = ride_payload.parse_payloads(records, require_end_time=False)
+    parsed = ride_payload.parse_payloads(records, strict=False)
     return rows_where(parsed, F.col("valid"), RIDE_COLUMNS)
 
 

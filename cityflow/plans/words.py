@@ -34,6 +34,11 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.running_word_counts(tokens(spark, data_dir))
 
 
+def word_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of adjacent words that occur together more often than chance allows."""
+    return ops.word_phrases(tables.text_lines(spark, data_dir))
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Text lines from plain text files, as ``source`` (file name) and ``text``."""
     return spark.read.text(path).select(
@@ -67,3 +72,19 @@ RUNNING_WORD_COUNT_SQL = f"""
 SELECT line_id, CAST(pos AS INTEGER) AS pos, word,
        row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS count
 FROM ({_TOKENS}) t"""
+
+WORD_PHRASES_SQL = f"""
+WITH pairs AS (
+  SELECT word1, word2 FROM (
+    SELECT unnest(toks[:-2]) AS word1, unnest(toks[2:]) AS word2
+    FROM (SELECT regexp_extract_all(lower(text), '[a-z0-9_]+') AS toks FROM text_lines WHERE text IS NOT NULL) l WHERE len(toks) > 1) p),
+counts AS (
+  SELECT word1, word2, CAST(count(*) AS DOUBLE) AS n, sum(n) OVER (PARTITION BY word1) AS a,
+         sum(n) OVER (PARTITION BY word2) AS b, sum(n) OVER () AS total
+  FROM pairs GROUP BY word1, word2),
+scored AS (
+  SELECT *, 2 * (n * ln(n * total / (a * b)) + CASE WHEN a > n THEN (a - n) * ln((a - n) * total / (a * (total - b))) ELSE 0 END
+                 + CASE WHEN b > n THEN (b - n) * ln((b - n) * total / ((total - a) * b)) ELSE 0 END
+                 + CASE WHEN total - a - b + n > 0 THEN (total - a - b + n) * ln((total - a - b + n) * total / ((total - a) * (total - b))) ELSE 0 END) AS score
+  FROM counts)
+SELECT word1, word2, CAST(n AS BIGINT) AS count, score FROM scored WHERE n >= 5 AND n > a * b / total AND score > 10.83"""

@@ -26,11 +26,12 @@ from cityflow.operators.routing import rows_where
 from cityflow.schemas import RIDE_COLUMNS
 
 N_FIELDS = 11
+# Patterns end in \z: a dollar sign would also match before a final line break.
 HEADER_FIRST_FIELD = "rideId"
-INTEGER = r"^[+-]?[0-9]+$"
-UNSIGNED = r"^[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER = r"^[+-]?[0-9]+\z"
+UNSIGNED = r"^[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _field(i: int) -> Column:
@@ -65,9 +66,9 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     each generated expression stays small.
     """
     raw = F.col(line_col)
-    text = F.regexp_replace(raw, r"\r$", "")
+    text = F.regexp_replace(raw, r"\r\z", "")
     fields = F.transform(F.split(text, ",", -1),
-                         lambda f: F.regexp_replace(f, r"^[ \t]+|[ \t]+$", ""))
+                         lambda f: F.regexp_replace(f, r"^[ \t]+|[ \t]+\z", ""))
     split = lines.select("*", fields.alias("_f"))
 
     flag = F.upper(_field(1))
@@ -107,7 +108,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     reason = F.lit(None).cast("string")
     for failed, why in reversed(checks):
         reason = F.when(failed, F.lit(why)).otherwise(reason)
-    kind = (F.when(raw.isNull() | raw.rlike(r"^\s*$"), F.lit("blank"))
+    kind = (F.when(raw.isNull() | raw.rlike(r"^\s*\z"), F.lit("blank"))
             .when(_field(0) == HEADER_FIRST_FIELD, F.lit("header"))
             .when(reason.isNull(), F.lit("valid"))
             .otherwise(F.lit("invalid")))

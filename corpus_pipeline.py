@@ -48,9 +48,12 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the table ``benchmark``."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold passages of the table ``benchmark``. Rows are told apart by their
+    place in the stored files, so that those without an id can go too."""
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = docs.select("*", place.alias("_place"))
+    leaks = decontamination.contaminated(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="_place")
+    return rows.join(leaks.select(F.col("id").alias("_place")), "_place", "left_anti").select(docs.columns)
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

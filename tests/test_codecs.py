@@ -19,6 +19,16 @@ def test_payload_round_trip_keeps_values(spark):
     assert Counter(back.select(*RIDE_COLUMNS).collect()) == Counter(df.collect())
 
 
+def test_stored_events_of_any_kind_come_back(spark):
+    """What the ride table allows beyond a published event: no end time, a negative count."""
+    rows = [(1, False, T, None, -74.0, 40.75, -73.7, 40.6, -1, 7, None), (2, True, T, None, -74.0, 40.75, -73.7, 40.6, -32768, 7, None)]
+    df = spark.createDataFrame(rows, RIDE_EVENT)
+    records = ride_payload.encode_rides(df)
+    back = ride_payload.parse_payloads(records, strict=False)
+    assert Counter(back.where("valid").select(*RIDE_COLUMNS).collect()) == Counter(df.collect())
+    assert ride_payload.parse_payloads(records).where("valid").count() == 0
+
+
 def test_payload_rejects(spark):
     good = ('{"ride_id":1,"is_start":true,"start_time":"2024-03-04T00:01:08.25272Z","end_time":null,'
             '"start_lon":-74.0,"start_lat":40.7,"end_lon":-73.9,"end_lat":40.8,"passenger_cnt":1,'
@@ -54,6 +64,8 @@ def test_csv_lines(spark):
         "8,END,2024-03-04 00:27:31,,-73.9,40.7,-74.0,40.7,1,7,8",
         "9,START,2024-02-30 00:27:31,,-73.9,40.7,-74.0,40.7,1,7,8",
         "10,START,2024-03-04 00:27:31,,-73.9,40.7,-74.0,40.7,40000,7,8",
+        "11,START,2024-03-04 00:27:31,,-73.9,40.7,-74.0,40.7,1,7,8\r\r",
+        "12\r,START,2024-03-04 00:27:31,,-73.9,40.7,-74.0,40.7,1,7,8",
     ]
     df = spark.createDataFrame([("f.csv", i + 1, s) for i, s in enumerate(lines)], "file_name string, line_no long, line string")
     parsed = ride_csv.parse_lines(df)
@@ -62,7 +74,7 @@ def test_csv_lines(spark):
     assert [r.ride_id for r in valid] == [1, 2]
     assert valid[1].is_start is False and valid[1].passenger_cnt is None and valid[1].driver_id is None
     assert valid[1].end_time == datetime(2024, 3, 4, 0, 49, 24, tzinfo=timezone.utc).replace(tzinfo=None)
-    assert [r.line_no for r in rejects] == list(range(6, 14))
+    assert [r.line_no for r in rejects] == list(range(6, 16))
     assert all(r.reason for r in rejects) and rejects[0].line == lines[5]
 
 
