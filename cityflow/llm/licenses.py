@@ -85,6 +85,10 @@ def _python_terms(text: str) -> set[str]:
     return {re.sub(r"^[\W_]+|[\W_]+$", "", w) for w in text.lower().split()} - {""}
 
 
+def _any_word(words: set[str]) -> str:
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(map(re.escape, sorted(words)))})(?![\p{{L}}\p{{N}}])"
+
+
 def _passages(text: Column) -> Column:
     """The lines of a text, and its paragraphs of several lines. Lines without a word part them."""
     paragraphs = F.filter(F.split(text, rf"\n[{_COMMENT}]*\n"), lambda p: F.contains(p, F.lit("\n")))
@@ -114,7 +118,7 @@ def scan(files: DataFrame, notices: Mapping[str, list[str]] = NOTICES, path_col:
     for _, terms in templates:
         size = sum(weight[t] ** 2 for t in terms)
         rest = size
-        for term in sorted(terms, key=lambda t: (-weight[t], t)):
+        for term in sorted(terms, key=lambda t: (-weight[t], -len(t), t)):
             if rest < (min_cosine ** 2) * size:
                 break
             rare.add(term)
@@ -136,7 +140,7 @@ def scan(files: DataFrame, notices: Mapping[str, list[str]] = NOTICES, path_col:
     rows = files.select(
         F.struct(*[F.col(c) for c in kept]).alias("row"), F.regexp_extract(path, r"(?s)^(.*/)?([^/]*)$", 1).alias("dir"),
         F.regexp_extract(path, r"(?s)^(.*/)?([^/]*)$", 2).alias("name"),
-        (F.array_max(F.transform(F.filter(_passages(text), lambda line: F.lower(line).rlike("|".join(map(re.escape, sorted(rare))))), similarity))
+        (F.array_max(F.transform(F.filter(_passages(text), lambda line: F.lower(line).rlike(_any_word(rare))), similarity))
          if rare else F.lit(None).cast("struct<similarity:double,license:string>")).alias("own"))
     rows = saved(rows.withColumn("own", F.when(F.col("own.similarity") >= min_cosine, F.col("own"))))
 
