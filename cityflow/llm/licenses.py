@@ -124,16 +124,24 @@ def scan(files: DataFrame, notices: Mapping[str, list[str]] = NOTICES, path_col:
             rare.add(term)
             rest -= weight[term] ** 2
 
+    once = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))  # the value is computed a single time
+
     def similarity(line: Column) -> Column:
-        terms = _terms(line)
-        known = F.array_intersect(terms, listed)
-        squares = lambda some: F.aggregate(some, F.lit(0.0), lambda n, t: n + F.element_at(weights, t))
         weights = F.create_map(*[F.lit(x) for t in vocabulary for x in (t, weight[t] ** 2)])
-        length = squares(known) + unseen ** 2 * (F.size(terms) - F.size(known))
+        squares = lambda some: F.aggregate(some, F.lit(0.0), lambda n, t: n + F.element_at(weights, t))
         known_templates = F.array(*[F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, sorted(terms))).alias("terms"),
                                              F.lit(sum(weight[t] ** 2 for t in terms)).alias("length")) for name, terms in templates])
-        return F.array_max(F.transform(known_templates, lambda t: F.struct(
-            F.round(squares(F.array_intersect(known, t["terms"])) / F.sqrt(length * t["length"]), 6).alias("similarity"), t["name"].alias("license"))))
+
+        def best(passage: Column) -> Column:
+            return F.array_max(F.transform(known_templates, lambda t: F.struct(
+                F.round(squares(F.array_intersect(passage["known"], t["terms"])) / F.sqrt(passage["length"] * t["length"]), 6).alias("similarity"),
+                t["name"].alias("license"))))
+
+        def weigh(both: Column) -> Column:
+            length = squares(both["known"]) + unseen ** 2 * (F.size(both["terms"]) - F.size(both["known"]))
+            return once(F.struct(both["known"].alias("known"), length.alias("length")), best)
+
+        return once(_terms(line), lambda terms: once(F.struct(terms.alias("terms"), F.array_intersect(terms, listed).alias("known")), weigh))
 
     kept = [c for c in files.columns if c not in (text_col, "license", "similarity", "license_dir")]
     path = F.col(path_col)
