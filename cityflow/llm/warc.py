@@ -1,20 +1,22 @@
 """Store web captures in WARC files, read them back, and merge their index.
 
-``write_archives`` has Spark write the records as text: a record ends with an empty line,
-which is the line separator of the files. Equal payloads are stored once; their other
-captures become revisit records. ``read_archives`` parses each file in one task and returns
-its records as a run sorted by URL key and time. ``merged_index`` cuts the runs at common
-keys and merges the pieces with a loser tree, so that the captures of the whole
-collection come out in one order, the history of each URL together.
+``write_archives`` compresses every record by itself, so that ``record_at`` can fetch one
+capture by its offset in the file. Equal payloads are stored once; their other captures
+become revisit records. ``read_archives`` lists the records of all files. ``merged_index``
+sorts this list where it was read, cuts the sorted runs at common keys and merges the pieces
+with a loser tree, so that the captures of the whole collection come out in one order, the
+history of each URL together.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,20 +27,38 @@ from cityflow.session import saved, shared_dir
 
 #: Smaller payloads are stored again each time: a revisit record would save little.
 MIN_REVISIT_BYTES = 1000
+#: Records in one file at most, and index rows that one task merges.
+FILE_RECORDS = 10_000
+RANGE_ROWS = 250_000
+#: Text in one gzip member at most. Larger records take several members.
+MEMBER_BYTES = (1 << 24) - 1
 _RECORD = ("run string, offset long, record_id long, url string, url_key string, captured timestamp, record_type string, "
            "refers_to long, payload_bytes long, payload_digest string")
 _NAMES = [c.split()[0] for c in _RECORD.split(", ")]
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as gzip members, without the last byte: that of the length, which is zero."""
+    def members(text: memoryview) -> bytes:
+        return b"".join([zlib.compress(text[at:at + MEMBER_BYTES], wbits=31) for at in range(0, len(text), MEMBER_BYTES)])[:-1]
+
+    for batch in batches:
+        records = [members(memoryview(record.as_buffer())) for record in batch.column(0)]
+        yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["value"])
+
+
 def write_archives(captures: DataFrame, path: str) -> None:
-    """Write ``record_id, url, captured, payload`` as gzipped WARC files to the new folder
-    ``path``, one for each partition of a shuffle.
+    """Write ``record_id, url, captured, payload`` as WARC files to the new folder ``path``,
+    with a gzip member for each record and at most ``FILE_RECORDS`` records in a file.
 
     Of captures with equal payloads of at least 1,000 bytes, that with the largest id is
     the response; rows that repeat this id are responses too. The others keep only the HTTP
     headers, with the length of the payload. A null payload is empty; a
     null URL has no header. Line breaks in URLs are written as %0D and %0A.
+
+    Spark's text writer stores the compressed records, so files of failed tasks are never
+    seen. It ends each row with a separator: here the zero byte that every member ends with.
     """
     sized = captures.select("record_id", "url", "captured", F.coalesce("payload", F.lit("")).alias("payload")).withColumns(
         {"digest": F.sha1("payload"), "size": F.octet_length("payload")})
@@ -57,63 +77,55 @@ def write_archives(captures: DataFrame, path: str) -> None:
         F.when(revisit, F.concat(header("WARC-Refers-To", name("kept")), header(
             "WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise(""),
         header("Content-Type", F.lit("application/http;msgtype=response")),
-        header("Content-Length", F.octet_length("body").cast("string")), F.lit("\r\n\r\n"), "body")
-    rows.withColumn("body", body).select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option(
-        "compression", "gzip").text(path)
-
-
-class _Stream:
-    """Reads a gzipped file piece by piece."""
-
-    def __init__(self, content: bytes):
-        self._content, self._at = memoryview(content), 0
-        self._gzip, self._ready, self.position = zlib.decompressobj(31), bytearray(), 0
-
-    def _more(self) -> bool:
-        piece = self._content[self._at:self._at + (1 << 18)]
-        self._at += len(piece)
-        self._ready += self._gzip.decompress(piece)
-        return len(piece) > 0
-
-    def until(self, mark: bytes) -> bytes:
-        seen = 0
-        while (end := self._ready.find(mark, seen)) < 0:
-            seen = max(0, len(self._ready) - len(mark))
-            if not self._more():
-                return b""
-        return self.take(end + len(mark))
-
-    def take(self, size: int) -> bytes:
-        while len(self._ready) < size and self._more():
-            pass
-        out = bytes(self._ready[:size])
-        del self._ready[:size]
-        self.position += len(out)
-        return out
+        header("Content-Length", F.octet_length("body").cast("string")), F.lit("\r\n\r\n"), "body", F.lit("\r\n\r\n"))
+    members = rows.withColumn("body", body).select(record.cast("binary").alias("value")).mapInArrow(_compressed, "value binary")
+    members.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+
+
+def _member(file: BinaryIO) -> bytes:
+    """The text of the gzip member at the file's position, which moves to the next one."""
+    start, taken, step, text = file.tell(), 0, 1 << 13, []
+    gzip = zlib.decompressobj(31)
+    while not gzip.eof and (piece := file.read(step)):
+        text.append(gzip.decompress(piece))
+        taken, step = taken + len(piece), min(2 * step, 1 << 20)
+    file.seek(start + taken - len(gzip.unused_data))
+    return b"".join(text)
+
+
+def record_at(file: BinaryIO, offset: int) -> dict | None:
+    """The record at ``offset`` of an archive, with its ``payload``; None at the end of the file.
+    Only this record is read. The file's position moves to the next record.
+
+    Length and digest of a response are those of the payload as read; a revisit has them in its
+    headers, and no payload."""
+    file.seek(offset)
+    text = _member(file)
+    if not text:
+        return None
+    while (end := text.find(b"\r\n\r\n")) < 0:
+        text += _member(file)
+    fields = dict(line.split(": ", 1) for line in text[:end].decode("utf-8").split("\r\n")[1:] if ": " in line)
+    parts, missing = [text], end + 8 + int(fields["Content-Length"]) - len(text)
+    while missing > 0 and (part := _member(file)):
+        parts.append(part)
+        missing -= len(part)
+    http, _, payload = b"".join(parts)[end + 4:-4].partition(b"\r\n\r\n")
+    number = lambda name: int(m[0]) if (m := re.search(r"-?\d+", fields.get(name, ""))) else None
+    row = {"offset": offset, "record_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"),
+           "captured": fields.get("WARC-Date") or None, "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To")}
+    if row["record_type"] == "revisit":
+        return row | {"payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]), "payload": None,
+                      "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:")}
+    return row | {"payload_bytes": len(payload), "payload": payload, "payload_digest": hashlib.sha1(payload).hexdigest()}
 
 
 def _records(content: bytes) -> Iterator[dict]:
-    """The records of one archive. The length and digest of a response are those of the
-    payload as read; a revisit has them in its headers."""
-    stream = _Stream(content)
-    while True:
-        offset = stream.position
-        head = stream.until(b"\r\n\r\n")
-        if not head:
-            return
-        fields = dict(line.split(": ", 1) for line in head.decode("utf-8").strip().split("\r\n")[1:] if ": " in line)
-        body = stream.take(int(fields["Content-Length"]))
-        stream.take(4)
-        number = lambda name: int(m[0]) if (m := re.search(r"-?\d+", fields.get(name, ""))) else None
-        row = {"offset": offset, "record_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"),
-               "captured": fields.get("WARC-Date") or None, "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
-               "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:")}
-        http, _, payload = body.partition(b"\r\n\r\n")
-        if row["record_type"] == "revisit":
-            row["payload_bytes"] = int(re.search(rb"Content-Length: (\d+)", http)[1])
-        else:
-            row |= {"payload_bytes": len(payload), "payload_digest": hashlib.sha1(payload).hexdigest()}
-        yield row
+    """The records of one archive, without their payloads."""
+    file = io.BytesIO(content)
+    while record := record_at(file, file.tell()):
+        del record["payload"]
+        yield record
 
 
 def url_key(url: Column) -> Column:
@@ -124,7 +136,7 @@ def url_key(url: Column) -> Column:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives under ``path``: where each lies (``run``, the file, and
-    ``offset`` in its unzipped text) and its fields, without the payload."""
+    ``offset`` in it, for ``record_at``) and its fields, without the payload."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("run", pa.string()), ("offset", pa.int64()), ("record_id", pa.int64()), ("url", pa.string()),
                             ("captured", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
@@ -134,7 +146,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 rows = [{"run": name.as_py()} | r for r in _records(content.as_py())]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
     found = files.mapInArrow(run, "run string, offset long, record_id long, url string, captured string, record_type string, "
                                   "refers_to long, payload_bytes long, payload_digest string")
     return found.withColumns({"captured": F.to_timestamp("captured"), "url_key": url_key(F.col("url"))}).select(_NAMES)
@@ -169,29 +181,36 @@ def merge_runs(runs: Iterable[list], key) -> Iterator:
             node //= 2
 
 
+def sorted_runs(keys: list) -> list[range]:
+    """Cut ``keys`` wherever one is less than the key before it."""
+    cuts = [0, *(i for i in range(1, len(keys)) if keys[i] < keys[i - 1]), len(keys)]
+    return [range(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
 def merged_index(records: DataFrame) -> DataFrame:
     """All records in the order of ``url_key``, ``captured`` and ``record_id``, nulls first.
+    ``records`` is read several times, so it should be stored.
 
-    Each run is sorted where it was read. Spark cuts all runs at common keys; a task gets one
-    range of keys and merges the pieces of the runs in it. The range keys include time and
-    id, so a URL with very many captures is spread over several tasks.
+    Each task sorts the records that it has. Spark cuts these runs at common keys; a task then
+    gets one range of keys, in which the pieces of the runs follow each other, still sorted, and
+    merges them. There are as many ranges as keep each below some ``RANGE_ROWS`` rows. Their
+    keys include the place of the record, so any number of captures of one URL can be split.
     """
-    order = ["url_key", "captured", "record_id"]
+    order = ["url_key", "captured", "record_id", "run", "offset"]
+    ranges = max(records.count() // RANGE_ROWS + 1, records.sparkSession.sparkContext.defaultParallelism)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), schema=None) if (batches := list(batches)) else None
-        if table is None or not len(table):
+        if not (batches := [b for b in batches if len(b)]):
             return
-        column = {c: table.column(c).to_pylist() for c in ("run", *order)}
-        ranks = list(zip(*[[(v is not None, v) for v in column[c]] for c in order]))
-        runs: dict[str, list[int]] = {}
-        for i, run in enumerate(column["run"]):
-            runs.setdefault(run, []).append(i)
-        # The pieces arrive sorted; sorting them again is one pass that guards the merge.
-        merged = merge_runs([sorted(r, key=ranks.__getitem__) for r in runs.values()], ranks.__getitem__)
-        yield from table.take(pa.array(list(merged), pa.int64())).combine_chunks().to_batches()
-
-    return records.sortWithinPartitions("run", *order).repartitionByRange(*order).mapInArrow(merge, records.schema)
+        table = pa.Table.from_batches(batches)
+        # No key is empty and no time or id this small, so these values stand for nulls.
+        least = {"url_key": "", "captured": -2**63, "record_id": -2**63}
+        column = lambda c: table.column(c).cast(pa.int64()) if c == "captured" else table.column(c)
+        keys = list(zip(*[column(c).fill_null(least[c]).to_pylist() if c in least else column(c).to_pylist() for c in order]))
+        merged = list(merge_runs(sorted_runs(keys), keys.__getitem__))
+        yield from table.take(pa.array(merged, pa.int64())).combine_chunks().to_batches(max_chunksize=10_000)
+
+    return records.sortWithinPartitions(*order).repartitionByRange(ranges, *order).mapInArrow(merge, records.schema)
 
 
 def pages_through_archives(spark: SparkSession, data_dir: str) -> DataFrame:

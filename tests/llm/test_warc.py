@@ -1,12 +1,15 @@
 """Round trip of captures through archives, and the order of the merged index."""
 
+import gzip
 import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from cityflow.llm.warc import merge_runs, merged_index, pages_through_archives, read_archives, write_archives
+from cityflow.llm import warc
+from cityflow.llm.warc import (
+    merge_runs, merged_index, pages_through_archives, read_archives, record_at, sorted_runs, write_archives)
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 7, 16])
@@ -16,6 +19,27 @@ def test_merge_equals_sorting(count):
     assert list(merge_runs(runs, lambda x: x)) == sorted(x for r in runs for x in r)
 
 
+def test_runs_are_cut_where_keys_descend():
+    assert [list(r) for r in sorted_runs([1, 1, 3, 2, 5, 0])] == [[0, 1, 2], [3, 4], [5]]
+
+
+def test_one_capture_is_fetched_by_its_offset(spark, scratch, monkeypatch):
+    """Made-up pages, one of them larger than a gzip member can be."""
+    payloads = {1: "first", 2: "é" * 9_000_000, 3: "", 4: "last\r\n\r\n"}
+    captures = spark.createDataFrame(list(payloads.items()), "record_id long, payload string").coalesce(1).withColumns(
+        {"url": F.lit("http://a.org/"), "captured": F.timestamp_seconds("record_id")})
+    monkeypatch.setattr(warc, "FILE_RECORDS", 3)
+    write_archives(captures, f"{scratch}/archives")
+    rows = read_archives(spark, f"{scratch}/archives").collect()
+    assert {r["record_id"] for r in rows} == set(payloads) and len({r["run"] for r in rows}) >= 2
+    for row in rows:
+        name = row["run"].removeprefix("file:")
+        with open(name, "rb") as file:
+            assert record_at(file, row["offset"])["payload"] == payloads[row["record_id"]].encode()
+        with gzip.open(name) as file:
+            assert file.read(8) == b"WARC/1.1"
+
+
 def test_captures_come_back(spark, scratch):
     """Payloads are made up, some with the marks that separate records."""
     big = "é\r\n\r\n" * 400
