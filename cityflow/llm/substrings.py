@@ -13,6 +13,10 @@ word, so the count of each window is exact.
 Strings found several times by one task are sent once; their other places are known to be
 repeated and travel as bare positions, dealt evenly over the buckets. A passage that a
 third of all texts share thus reaches its bucket once per task, not once per text.
+
+A few words that very many different texts hold can be the minimiser of too many windows
+for one bucket. So the buckets are measured first, and the windows of those that would grow
+too large are spread again by a second minimiser, which ranks their runs in another order.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ RUN_WORDS = 4
 #: Text that a task gathers before it packs its strings, and buckets per shuffle partition.
 FLUSH_BYTES = 32 << 20
 BUCKETS_PER_PARTITION = 16
+#: Text of a bucket above which its windows are spread by their second minimiser.
+BUCKET_BYTES = 64 << 20
 
 _PACKED = "bucket int, size int, packed binary, id binary, text_hash binary, first binary, last binary"
 _SPANS = "id long, text_hash long, first int, last int"
@@ -67,36 +73,61 @@ def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return text, np.arange(len(words)) + width <= words.first[text + 1]
 
 
-def _super_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, last window and minimiser of each run of windows that share one."""
+def _minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` consecutive values."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = np.minimum(values[:len(values) - step], values[step:])
+        span += step
+    return values
+
+
+def _super_windows(words: Words, width: int, buckets: int, full: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, last window and bucket of each run of windows that share a minimiser.
+    Windows of the buckets ``full`` go by their second minimiser."""
     text, whole = _windows(words, width)
     count = len(words) - width + 1
     if count <= 0 or not whole.any():
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3
     hashes = _range_hashes(words.data.astype(np.uint64), words.start, words.end, _BASE)
     run = min(RUN_WORDS, width)
-    least = _mixed(sum(hashes[i:len(hashes) - run + 1 + i] * np.uint64(2 * i + 3) for i in range(run)))
-    span, wanted = 1, width - run + 1
-    while span < wanted:
-        step = min(span, wanted - span)
-        least = np.minimum(least[:len(least) - step], least[step:])
-        span += step
+    runs = _mixed(sum(hashes[i:len(hashes) - run + 1 + i] * np.uint64(2 * i + 3) for i in range(run)))
+    least = _minima(runs, width - run + 1)
+    if len(full):
+        second = _minima(_mixed(runs ^ np.uint64(_WORD_BASE)), width - run + 1)
+        least = np.where(np.isin(least % np.uint64(buckets), full), second, least)
     whole = whole[:count]
     joined = whole[1:] & whole[:-1] & (least[1:] == least[:-1])
     return (np.flatnonzero(whole & ~np.concatenate(([False], joined))),
             np.flatnonzero(whole & ~np.concatenate((joined, [False]))),
-            least[whole & ~np.concatenate(([False], joined))])
+            (least[whole & ~np.concatenate(([False], joined))] % np.uint64(buckets)).astype(np.int64))
+
+
+def _measure(width: int, buckets: int):
+    """How much text the windows of each bucket hold, by task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for _, texts in pieces(batch.column(0)):
+                words = Words(texts)
+                begin, end, bucket = _super_windows(words, width, buckets, np.zeros(0, np.int64))
+                np.add.at(size, bucket, words.end[end + width - 1] - words.start[begin])
+        used = np.flatnonzero(size)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(size[used])], ["bucket", "size"])
+
+    return run
 
 
-def _pack(width: int, buckets: int):
+def _pack(width: int, buckets: int, full: np.ndarray):
     def flush(found: list[tuple]) -> Iterator[pa.RecordBatch]:
         strings = [s for part in found for s in part[0]]
-        ids, hashes, first, last, minimiser = (np.concatenate([part[i] for part in found]) for i in range(1, 6))
+        ids, hashes, first, last, bucket_of = (np.concatenate([part[i] for part in found]) for i in range(1, 6))
         seen: dict[bytes, int] = {}
         same = np.fromiter((seen.setdefault(s, i) for i, s in enumerate(strings)), np.int64, len(strings))
         known = np.bincount(same, minlength=len(strings))[same] > 1
         sent = np.flatnonzero(same == np.arange(len(same)))
-        bucket = (minimiser[sent] % np.uint64(buckets)).astype(np.int32)
+        bucket = bucket_of[sent]
         order = np.argsort(bucket, kind="stable")
         sent, bucket = sent[order], bucket[order]
         codec, rows = pa.Codec("zstd"), []
@@ -108,7 +139,7 @@ def _pack(width: int, buckets: int):
                          *(v[at].tobytes() for v in (ids, hashes, first, last))))
         known = np.flatnonzero(known)
         for part in np.array_split(known, max(1, len(known) // 4096)) if len(known) else []:
-            spread = int(minimiser[part].sum(dtype=np.uint64) % np.uint64(buckets))
+            spread = int((ids[part].sum() + first[part].sum()) % buckets)
             rows.append((spread, 0, b"", *(v[part].tobytes() for v in (ids, hashes, first, last))))
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
         for a in range(0, len(rows), 1000):
@@ -122,13 +153,13 @@ def _pack(width: int, buckets: int):
             ids, hashes = np.asarray(batch.column(0)), np.asarray(batch.column(1))
             for row, texts in pieces(batch.column(2)):
                 words = Words(texts)
-                begin, end, minimiser = _super_windows(words, width)
+                begin, end, bucket = _super_windows(words, width, buckets, full)
                 text = np.searchsorted(words.first, begin, "right") - 1
                 data = words.data.tobytes()
                 strings = [data[a:b] for a, b in zip(words.start[begin].tolist(), words.end[end + width - 1].tolist())]
                 first = (begin - words.first[text]).astype(np.int32)
                 last = (end + width - 1 - words.first[text]).astype(np.int32)
-                found.append((strings, ids[row + text], hashes[row + text], first, last, minimiser))
+                found.append((strings, ids[row + text], hashes[row + text], first, last, bucket))
                 size += len(data)
                 if size >= FLUSH_BYTES:
                     yield from flush(found)
@@ -202,8 +233,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``last`` word numbers, which may overlap. Texts without repeated windows have no row.
     """
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (docs.select(*_key(id_col, text_col), F.col(text_col).cast("string").alias("text"))
-             .mapInArrow(_pack(width, buckets), _PACKED)
+    text = F.col(text_col).cast("string").alias("text")
+    sizes = docs.select(text).mapInArrow(_measure(width, buckets), "bucket long, size long").groupBy("bucket").agg(F.sum("size").alias("size"))
+    full = np.array([r["bucket"] for r in sizes.where(F.col("size") > BUCKET_BYTES).collect()], np.int64)
+    found = (docs.select(*_key(id_col, text_col), text)
+             .mapInArrow(_pack(width, buckets, full), _PACKED)
              .groupBy("bucket").applyInArrow(_count(width), _SPANS))
     return found.groupBy("id", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 

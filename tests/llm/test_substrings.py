@@ -39,8 +39,9 @@ def _texts():
     return out + out[:12]
 
 
-@pytest.mark.parametrize("width", [3, 6, 12])
-def test_equals_brute_force(spark, width):
+@pytest.mark.parametrize("width, bucket_bytes", [(3, 1 << 20), (6, 1 << 20), (12, 1 << 20), (6, 0), (12, 500)])
+def test_equals_brute_force(spark, monkeypatch, width, bucket_bytes):
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", bucket_bytes)
     texts = _texts()
     docs = spark.createDataFrame([(i if i != 9 else None, t, "extra") for i, t in enumerate(texts)],
                                  "doc_id long, text string, spans string")
@@ -56,7 +57,7 @@ def test_strings_packed_in_several_rounds(spark, monkeypatch):
     texts = _texts()
     ids = np.arange(len(texts))
     batch = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids), pa.array(texts, pa.string())], ["a", "b", "c"])
-    packed = pa.Table.from_batches(substrings._pack(6, 1)(iter([batch, batch.slice(0, 0)])))
+    packed = pa.Table.from_batches(substrings._pack(6, 1, np.zeros(0, np.int64))(iter([batch, batch.slice(0, 0)])))
     found = substrings._count(6)(packed).to_pylist()
     gone = [set() for _ in texts]
     for r in found:
@@ -64,6 +65,21 @@ def test_strings_packed_in_several_rounds(spark, monkeypatch):
     assert [len(g) for g in gone] == [n for _, n, _ in _left(texts, 6)]
 
 
+def test_windows_around_a_common_phrase_are_spread():
+    """Made-up texts that share the four words with the least hash, each among words of its own."""
+    rng = random.Random(5)
+    some = lambda n: [str(rng.random()) for _ in range(n)]
+    none = np.zeros(0, np.int64)
+    phrases = [some(4) for _ in range(3000)]
+    lone = Words(pa.array([" ".join(p) for p in phrases]))
+    hashes = substrings._range_hashes(lone.data.astype(np.uint64), lone.start, lone.end, substrings._BASE)
+    runs = substrings._mixed(sum(hashes[i::4] * np.uint64(2 * i + 3) for i in range(4)))
+    texts = Words(pa.array([" ".join(some(15) + phrases[int(runs.argmin())] + some(16)) for _ in range(400)]))
+    share = lambda full: np.bincount(substrings._super_windows(texts, 35, 64, full)[2], minlength=64)
+    assert share(none).max() > 380
+    assert share(np.array([share(none).argmax()])).max() < 40
+
+
 def test_windows_with_one_hash_are_told_apart(monkeypatch):
     monkeypatch.setattr(substrings, "_range_hashes", lambda values, start, end, base: np.zeros(len(start), np.uint64))
     words = Words(pa.array(["a b c", "a b d", "a b c d"]))
