@@ -8,7 +8,7 @@ above it that has a licence file (LICENSE, COPYING and the like).
 
 Few passages can match at all: a notice's rarest words carry most of its length, and a passage
 without any of them stays below the limit (Cauchy-Schwarz). Those words are searched
-first; only passages that hold one are weighed.
+first, in whole files and then in their passages; only passages that hold one are weighed.
 """
 
 from __future__ import annotations
@@ -78,7 +78,8 @@ _COMMENT = r"\s/*#;!%>-"
 
 def _terms(text: Column) -> Column:
     """The different words of a text, lower-cased, without marks at their ends."""
-    return F.array_remove(F.array_distinct(F.transform(word_array(F.lower(text)), lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))), "")
+    words = F.array_distinct(word_array(F.lower(text)))
+    return F.array_remove(F.array_distinct(F.transform(words, lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))), "")
 
 
 def _python_terms(text: str) -> set[str]:
@@ -145,10 +146,12 @@ def scan(files: DataFrame, notices: Mapping[str, list[str]] = NOTICES, path_col:
 
     kept = [c for c in files.columns if c not in (text_col, "license", "similarity", "license_dir")]
     path = F.col(path_col)
+    hopeful = F.filter(_passages(text), lambda passage: F.lower(passage).rlike(_any_word(rare)))
+    promising = F.arrays_overlap(_terms(text), F.array(*map(F.lit, sorted(rare)))) if rare else F.lit(False)
     rows = files.select(
         F.struct(*[F.col(c) for c in kept]).alias("row"), F.regexp_extract(path, r"(?s)^(.*/)?([^/]*)$", 1).alias("dir"),
         F.regexp_extract(path, r"(?s)^(.*/)?([^/]*)$", 2).alias("name"),
-        (F.array_max(F.transform(F.filter(_passages(text), lambda line: F.lower(line).rlike(_any_word(rare))), similarity))
+        (F.when(promising, F.array_max(F.transform(hopeful, similarity)))
          if rare else F.lit(None).cast("struct<similarity:double,license:string>")).alias("own"))
     rows = saved(rows.withColumn("own", F.when(F.col("own.similarity") >= min_cosine, F.col("own"))))
 
