@@ -28,7 +28,7 @@ DEFAULT_BLOCK_ROWS = 1 << 20
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    measures: dict[str, Column], counts: Sequence[str] = (),
-                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   block_rows: int = DEFAULT_BLOCK_ROWS, per_key: DataFrame | None = None) -> DataFrame:
     """Add, for each measure, its running sum over the rows of the same key ordered by
     ``order`` (current row included). The first ``order`` column must be a whole number; ties in
     ``order`` are broken arbitrarily, so tied rows should be interchangeable copies.
@@ -36,6 +36,10 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``measures`` maps output names to the per-row value to sum; nulls are skipped. The
     sum of a measure with no non-null value so far is null, unless the name is listed in
     ``counts`` (a count starts at 0).
+
+    ``per_key`` may hold more columns for the rows, once for each key. They arrive with the
+    width of its blocks, which saves a shuffle of all rows for a join of their own. Keys that it
+    lacks get nulls, and stay in one block.
     """
     keys, order = list(keys), list(order)
     names = list(measures)
@@ -47,13 +51,18 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     wide = prepared.groupBy(*keys).agg(
         blocks.alias("_blocks"), F.min(first).alias("_lo"), F.max(first).alias("_hi")).where("_blocks > 1").select(
         *keys, "_lo", F.expr("(_hi - _lo) div _blocks + 1").alias("_width"))
-    placed = (prepared.join(wide, keys, "left")
-              .withColumn("_blk", F.coalesce(F.floor((first - F.col("_lo")) / F.col("_width")), F.lit(0))))
 
+    def place(by_key: DataFrame) -> DataFrame:
+        return prepared.join(by_key, keys, "left").withColumn(
+            "_blk", F.coalesce(F.floor((first - F.col("_lo")) / F.col("_width")), F.lit(0)))
+
+    placed = place(wide)
     totals = placed.where(F.col("_width").isNotNull()).groupBy(*keys, "_blk").agg(
         *[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in names])
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_blk", *[F.sum(f"_tot_{n}").over(earlier).alias(f"_off_{n}") for n in names])
+    if per_key is not None:
+        placed = place(per_key.join(wide, keys, "left"))
     tagged = placed.join(offsets, [*keys, "_blk"], "left")
     in_block = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -39,10 +39,10 @@ def score_averages(scores: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, befo
     totals = running_totals(
         scores.select("seq", "user_id", "subject", "value"), ["user_id"], ["seq"],
         {"_sum": value, "_n": F.when(value.isNotNull(), F.lit(1)).cast("long")},
-        counts=["_n"], block_rows=block_rows)
+        counts=["_n"], block_rows=block_rows,
+        per_key=None if before is None else before.select("user_id", "n_scores", "total"))
     if before is not None:
-        earlier = before.select("user_id", "n_scores", "total")
-        totals = totals.join(earlier, "user_id", "left").withColumns({
+        totals = totals.withColumns({
             "_n": F.col("_n") + F.coalesce("n_scores", F.lit(0)),
             "_sum": F.coalesce("_sum", F.lit(0.0)) + F.coalesce("total", F.lit(0.0))})
     with_mean = totals.withColumn(

@@ -27,15 +27,23 @@ def read_scores(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def _totals(scores: DataFrame) -> DataFrame:
+def _totals(scores: DataFrame, *more: Column) -> DataFrame:
     """Per user the number of scores with a value, and their sum. Infinite values and NaN are
-    counted instead, so that totals can be taken apart again."""
+    counted instead, so that totals can be taken apart again. ``more`` aggregates may follow."""
     value = F.col("value").cast("double")
     odd = F.isnan(value) | (F.abs(value) == float("inf"))
     return scores.groupBy("user_id").agg(
         F.count(value).alias("n_scores"), F.coalesce(F.sum(F.when(~odd, value)), F.lit(0.0)).alias("total"),
         F.count_if(F.isnan(value)).alias("n_nan"), F.count_if(value == float("inf")).alias("n_plus"),
-        F.count_if(value == float("-inf")).alias("n_minus"))
+        F.count_if(value == float("-inf")).alias("n_minus"), *more)
+
+
+def _totals_before(rows: DataFrame, after: DataFrame) -> DataFrame:
+    """The totals ``after`` some ``rows`` without these rows, from one pass over both."""
+    names = [c for c in after.columns if c != "user_id"]
+    both = rows.select("user_id", "value").unionByName(after, allowMissingColumns=True)
+    new = _totals(both, *[F.max(c).alias(f"after_{c}") for c in names])
+    return new.select("user_id", *[(F.col(f"after_{c}") - F.col(c)).alias(c) for c in names])
 
 
 def _sum() -> Column:
@@ -53,9 +61,7 @@ def start_score_averages(scores: DataFrame, out_dir: str, checkpoint_dir: str,
     def advance(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         rows = rows_of(batch)
-        new = _totals(rows).select("user_id", F.struct("*").alias("new"))
-        before = totals_of(batch).join(new, "user_id").select(
-            "user_id", *[(F.col(c) - F.col(f"new.{c}")).alias(c) for c in ("n_scores", "total", "n_nan", "n_plus", "n_minus")])
+        before = _totals_before(rows, totals_of(batch))
         averages = score_averages(rows, before=before.select("user_id", "n_scores", _sum().alias("total")))
         averages.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
         batch.unpersist()

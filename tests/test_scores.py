@@ -1,6 +1,8 @@
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from cityflow.functions.render import java_float_text
 from cityflow.operators import scores
 
@@ -78,3 +80,23 @@ def test_hot_user_split_on_table(spark, data_root):
     norm = lambda d: Counter((r.seq, r.user_id, r.subject, "NaN" if r.value != r.value else r.value,
                               r.is_overall) for r in d.collect())
     assert norm(split) == norm(whole)
+
+
+def test_earlier_totals_arrive_with_the_blocks(spark):
+    """Totals from before the scores are added without one more shuffle of the scores."""
+    users = ["busy", "busy", "busy", "new", None, "calm"]
+    rows = [(i, users[i % 6], "maths", None if i % 7 == 0 else float(i)) for i in range(60)]
+    earlier = [r for r in rows if r[0] < 30 and r[1] in ("busy", "calm")]
+    later = [r for r in rows if r[0] >= 30]
+    new = spark.createDataFrame(later, SCHEMA)
+    before = spark.createDataFrame(earlier, SCHEMA).groupBy("user_id").agg(F.count("value").alias("n_scores"), F.sum("value").alias("total"))
+    key = lambda r: tuple(str(v) for v in r)
+    got = scores.score_averages(new, block_rows=4, before=before)
+    want = scores.score_averages(spark.createDataFrame(earlier + later, SCHEMA)).where("seq >= 30")
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    saved = before.localCheckpoint()
+    assert shuffles(scores.score_averages(new, before=saved)) <= shuffles(scores.score_averages(new)) + 1
