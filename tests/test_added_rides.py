@@ -1,13 +1,14 @@
 """Late events in stored order, ride durations and busiest cells, against direct
 computations in pandas over the same table."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from cityflow.operators import trips
 from cityflow.plans import rides
 
 
@@ -45,3 +46,24 @@ def test_ride_durations_brute_force(spark, table):
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
     assert any(v < 0 for v in got.values())
+
+
+def test_taxi_activity_counts_half_hours_side_by_side(spark):
+    """Windows aren't shuffled one by one. Made-up rides: one was corrected over the end of a half hour,
+    one has no driver, and one no start time."""
+    at = lambda minute: datetime(2024, 1, 1, 8, minute, tzinfo=timezone.utc)
+    rows = [(1, at(14), 7, 70), (1, at(14), 7, 70), (1, at(21), 7, 70), (2, at(27), 7, 70), (3, at(27), trips.FALLBACK_TAXI, 70),
+            (4, at(50), trips.FALLBACK_TAXI, None), (5, None, 7, 70)]
+    found = trips.taxi_activity(spark.createDataFrame(rows, "ride_id long, start_time timestamp, taxi_id long, driver_id long"))
+    want = {}
+    for ride, start, taxi, driver in rows:
+        for unit, key in (("fallback" if taxi == trips.FALLBACK_TAXI else "taxi", taxi), ("driver", driver)):
+            for end in range(300, 1201, 300) if start and key else ():
+                end += int(start.timestamp()) // 300 * 300
+                if end - 900 <= start.timestamp() < end:
+                    both = want.setdefault((unit, key, end * 1000), (set(), set()))
+                    both[0].add(ride)
+                    both[1].update([ride] if taxi == trips.FALLBACK_TAXI else [])
+    assert sorted(map(tuple, found.collect())) == sorted((*k, len(a), len(b)) for k, (a, b) in want.items())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert any("Exchange hashpartitioning" in line and "span" in line for line in plan.splitlines())
